@@ -179,3 +179,122 @@ def range_bounds(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float
     row = df.agg(*[F.min(c).alias(f"a{i}") for i, c in enumerate(cols)],
                  *[F.max(c).alias(f"b{i}") for i, c in enumerate(cols)]).first()
     return {c: (row[f"a{i}"], row[f"b{i}"]) for i, c in enumerate(cols)}
+
+
+def order_statistics(df: DataFrame, by: list[str], value: str, positions,
+                     max_rows: int = 1_000_000, buckets: int = 64) -> DataFrame:
+    """Exact k-th smallest values per group, without holding a whole group in one task.
+
+    ``positions(n)`` gives the 1-based positions wanted in a group of ``n`` non-null
+    values. Each round narrows every position to a value range ``(lo, hi]`` using
+    approximate quantiles of the rows still in range (a bounded sketch), until the range
+    holds at most ``max_rows`` rows or a single value; a window then ranks only the
+    rows in the final ranges. Returns ``by..., position, value``.
+    """
+    spark = df.sparkSession
+    x = F.col(value)
+    base = df.select(*by, x.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    sizes = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).collect()
+    # state: group -> list of [position, lo, hi, below, done_value]
+    state = []
+    for r in sizes:
+        g = tuple(r[c] for c in by)
+        for p in sorted(set(int(p) for p in positions(r["_n"]))):
+            if 1 <= p <= r["_n"]:
+                state.append([g, p, None, None, 0, None, r["_n"]])
+    by_schema = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in by)
+    head = (by_schema + ", ") if by else ""
+
+    def state_df(items):
+        rows = [(*s[0], i, s[2], s[3]) for i, s in items]
+        return spark.createDataFrame(rows, head + "_t int, _lo double, _hi double")
+
+    def in_range(frame):
+        lo_ok = F.col("_lo").isNull() | (F.col("_v") > F.col("_lo"))
+        hi_ok = F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
+        return frame.where(lo_ok & hi_ok)
+
+    probs = [i / buckets for i in range(1, buckets)]
+    for _ in range(8):
+        active = [(i, s) for i, s in enumerate(state) if s[5] is None and s[6] > max_rows]
+        if not active:
+            break
+        st = state_df(active)
+        cand = in_range(base.join(F.broadcast(st), by) if by else base.crossJoin(F.broadcast(st)))
+        agg = cand.groupBy("_t").agg(F.min("_v").alias("_a"), F.max("_v").alias("_b"),
+                                     F.percentile_approx("_v", probs, 10 * buckets).alias("_q"))
+        bounds = {}
+        for r in agg.collect():
+            s = state[r["_t"]]
+            if r["_a"] == r["_b"]:
+                s[5] = r["_a"]
+            else:
+                bounds[r["_t"]] = sorted(set(r["_q"]))
+        if not bounds:
+            continue
+        bt = spark.createDataFrame([(t, b) for t, b in bounds.items()], "_t int, _bounds array<double>")
+        counted = (cand.join(F.broadcast(bt), "_t")
+                   .withColumn("_k", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
+                   .groupBy("_t", "_k").agg(F.count(F.lit(1)).alias("_c")).collect())
+        per_t = {}
+        for r in counted:
+            per_t.setdefault(r["_t"], {})[r["_k"]] = r["_c"]
+        for t, cnts in per_t.items():
+            s, b = state[t], bounds[t]
+            need = s[1] - s[4]
+            run = 0
+            for k in range(len(b) + 1):
+                c = cnts.get(k, 0)
+                if run + c >= need:
+                    new_lo = s[2] if k == 0 else b[k - 1]
+                    new_hi = s[3] if k == len(b) else b[k]
+                    s[2], s[3], s[4], s[6] = new_lo, new_hi, s[4] + run, c
+                    break
+                run += c
+    todo = [(i, s) for i, s in enumerate(state) if s[5] is None]
+    out_rows = [(*s[0], s[1], s[5]) for s in state if s[5] is not None]
+    result = spark.createDataFrame(out_rows, head + "position long, value double")
+    if todo:
+        st = state_df(todo)
+        cand = in_range(base.join(F.broadcast(st), by) if by else base.crossJoin(F.broadcast(st)))
+        local = spark.createDataFrame([(i, s[1] - s[4], s[1]) for i, s in todo],
+                                      "_t int, _local long, position long")
+        w = Window.partitionBy("_t").orderBy("_v")
+        picked = (cand.withColumn("_r", F.row_number().over(w))
+                  .join(F.broadcast(local), "_t")
+                  .where(F.col("_r") == F.col("_local"))
+                  .select(*by, "position", F.col("_v").alias("value")))
+        result = result.unionByName(picked)
+    return result
+
+
+def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]) -> DataFrame:
+    """Quantiles by linear interpolation between order statistics (position (n-1)p from 0).
+
+    Returns ``by..., n, q_<i>`` for each probability, computed with ``order_statistics``.
+    """
+    import math as _m
+
+    def positions(n):
+        out = []
+        for p in probs:
+            h = (n - 1) * p
+            out += [int(_m.floor(h)) + 1, int(_m.ceil(h)) + 1]
+        return out
+
+    stats = order_statistics(df, by, value, positions)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    pieces = []
+    for i, p in enumerate(probs):
+        h = (F.col("n") - 1) * F.lit(p)
+        lo_pos, hi_pos = F.floor(h) + 1, F.ceil(h) + 1
+        pieces.append((i, h, lo_pos, hi_pos))
+    wide = stats.groupBy(*by).agg(F.map_from_entries(F.collect_list(
+        F.struct("position", "value"))).alias("_m"))  # a few positions per group
+    out = counts.join(wide, by, "left") if by else counts.crossJoin(wide)
+    cols = []
+    for i, h, lo_pos, hi_pos in pieces:
+        a = F.element_at("_m", lo_pos.cast("long"))
+        b = F.element_at("_m", hi_pos.cast("long"))
+        cols.append((a + (h - F.floor(h)) * (b - a)).alias(f"q_{i}"))
+    return out.select(*by, "n", *cols)

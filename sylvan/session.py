@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-OUTPUT_CONF = "sylvan.output.dir"
+OUTPUT_CONF = "spark.sylvan.output.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "sylvan", shuffle_partitions: int = 8,
@@ -56,7 +56,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def output_dir(spark: SparkSession, name: str) -> str:
     """Folder for a job's written tables.
 
-    ``sylvan.output.dir`` when set, else ``<spark.checkpoint.dir>/tables``. Both are
+    ``spark.sylvan.output.dir`` when set, else ``<spark.checkpoint.dir>/tables``. Both are
     shared storage on a cluster; nothing is written to a machine-local folder.
     """
     root = spark.conf.get(OUTPUT_CONF, None)

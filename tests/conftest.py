@@ -24,7 +24,7 @@ def spark():
     session = build_session(
         master="local[4]", app="sylvan-tests", shuffle_partitions=4,
         extra={"spark.checkpoint.dir": os.path.join(work, "checkpoints"),
-               "sylvan.output.dir": os.path.join(work, "tables"),
+               "spark.sylvan.output.dir": os.path.join(work, "tables"),
                "spark.sql.warehouse.dir": os.path.join(work, "warehouse"),
                "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")

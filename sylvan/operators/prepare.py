@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,3 +127,21 @@ def sweep_columns(df: DataFrame, stats: dict[str, float], op: str = "-") -> Data
 def features_array(cols: list[str], name: str = "features") -> Column:
     """Pack columns into one ``array<double>`` (after pruning, so scans stay narrow)."""
     return F.array(*[F.col(c).cast("double") for c in cols]).alias(name)
+
+
+def _plain(v):
+    if isinstance(v, (np.floating,)):
+        return float(v)
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    if isinstance(v, np.bool_):
+        return bool(v)
+    if isinstance(v, float) and v != v:
+        return None
+    return v
+
+
+def local_frame(spark, rows, schema: str) -> DataFrame:
+    """A DataFrame from model-sized driver rows (NumPy scalars become Python values;
+    NaN becomes null)."""
+    return spark.createDataFrame([tuple(_plain(v) for v in r) for r in rows], schema)

@@ -7,9 +7,12 @@ is the side that gets broadcast when sightings look up their cell.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sylvan.operators.prepare import local_frame
+
 from sylvan.functions.grid import SIGHTING_GRID as GRID
 from sylvan.operators import profile
 from sylvan.operators.prepare import Scaler, fit_standardizer
@@ -187,3 +190,80 @@ FROM {SIGHTING_CLIMATE_SQL} x GROUP BY species""" for c in ENV)
 BIOME_SIGHTING_SHARE_SQL = f"""SELECT species, biome, count(*) AS n,
   count(*) / sum(count(*)) OVER (PARTITION BY species) AS share
 FROM {SIGHTING_CLIMATE_SQL} x GROUP BY species, biome"""
+
+
+# ---------------------------------------------------------------- mixture models of the niche
+
+_MIX_CACHE: dict = {}
+
+
+def niche_mixtures(spark: SparkSession, data_dir: str, species: str | None = None,
+                   ks: list[int] | None = None, families: list[str] | None = None):
+    """Fit every (k, family) mixture to one species' scaled environment.
+
+    Returns ``(training rows with z_bio1 / z_bio12, scaler, {cid: Mixture})``. Starts
+    come from a k-means fit per k whose initial centres are the rows with the smallest
+    keys, so the fit is reproducible.
+    """
+    from sylvan.functions.keys import row_key
+    from sylvan.operators import kmeans, mixture
+
+    ks = ks or list(range(1, 10))
+    families = families or mixture.FAMILIES
+    key = (id(spark), data_dir, species, tuple(ks), tuple(families))
+    if key in _MIX_CACHE:
+        return _MIX_CACHE[key]
+    train, _ = training_rows(spark, data_dir, species)
+    sc = env_scaler(train)
+    z = train.select("record_id", sc.column("bio1").alias("z_bio1"),
+                     sc.column("bio12").alias("z_bio12")).persist()
+    cols = ["z_bio1", "z_bio12"]
+    n = z.count()
+    starts = kmeans.start_rows(z, "record_id", cols, lambda s, i: row_key(101, i), 1, max(ks))
+    cands = kmeans.sweep(z, cols, [k for k in ks if k <= n], starts, max_iter=20)
+    centres = {c.k: c.centres for c in cands}
+    cov = z.agg(F.var_samp("z_bio1").alias("a"), F.var_samp("z_bio12").alias("b"),
+                F.covar_samp("z_bio1", "z_bio12").alias("c")).first()
+    data_cov = np.array([[cov["a"], cov["c"]], [cov["c"], cov["b"]]], dtype=float)
+    inits = mixture.initial_models(centres, data_cov, families)
+    fits = mixture.fit_em(z, cols, inits, n)
+    _MIX_CACHE[key] = (z, sc, fits)
+    return _MIX_CACHE[key]
+
+
+def gmm_criteria_sightings(spark: SparkSession, data_dir: str, species: str | None = None) -> DataFrame:
+    """Log-likelihood, parameter count, AIC and BIC of each converged (k, family) mixture."""
+    from sylvan.operators import mixture
+    _, _, fits = niche_mixtures(spark, data_dir, species)
+    return local_frame(spark, mixture.criteria_rows(fits),
+                                 "k int, family string, loglik double, n_params long, aic double, bic double")
+
+
+def gmm_membership_sightings(spark: SparkSession, data_dir: str, species: str | None = None) -> DataFrame:
+    """Most probable component and its posterior for each training sighting (best BIC)."""
+    from sylvan.operators import mixture
+    z, _, fits = niche_mixtures(spark, data_dir, species)
+    best = mixture.best_by_bic(fits)
+    m = best.membership(["z_bio1", "z_bio12"])
+    return z.select("record_id", m["cluster"].cast("int").alias("cluster"),
+                    m["probability"].alias("probability"))
+
+
+def suitability_map(spark: SparkSession, data_dir: str, species: str | None = None,
+                    write: bool = True) -> DataFrame:
+    """Best-BIC mixture density of one species' niche evaluated at every grid cell.
+
+    Sea and incomplete cells keep a null density. The map is written as a table.
+    """
+    from sylvan.operators import mixture
+    from sylvan.session import output_dir
+    from sylvan.sources import write_table
+    _, sc, fits = niche_mixtures(spark, data_dir, species)
+    best = mixture.best_by_bic(fits)
+    cells = scaled_cells(spark, data_dir, sc)
+    dens = F.when(F.col("z_bio1").isNotNull() & F.col("z_bio12").isNotNull(),
+                  best.density(["z_bio1", "z_bio12"]))
+    out = cells.select("row", "col", "lon", "lat", dens.alias("density"))
+    if write:
+        out = write_table(out, output_dir(spark, "suitability_map"))
+    return out

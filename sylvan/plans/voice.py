@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sylvan.operators.prepare import local_frame
+
 from sylvan.functions.keys import row_key
 from sylvan.operators import metrics, profile, sampling, svm
 from sylvan.operators.distance import blocked_pairs
@@ -159,7 +161,7 @@ def voice_pca(spark: SparkSession, data_dir: str) -> DataFrame:
         top = max(range(p), key=lambda j: (round(load[j], 12), [-ord(ch) for ch in FEATURES[j]]))
         best = sorted((n for j, n in enumerate(FEATURES) if round(load[j], 12) == round(load[top], 12)))[0]
         out.append((comp, float(vals[idx]), share, cum, best))
-    return spark.createDataFrame(out, "component int, variance double, share double, "
+    return local_frame(spark, out, "component int, variance double, share double, "
                                       "cumulative double, top_feature string")
 
 
@@ -171,7 +173,7 @@ def voice_svm_linear(spark: SparkSession, data_dir: str, write: bool = True) ->
         (model.margin() > 0).cast("int").alias("predicted"))
     if write:
         path = output_dir(spark, "voice_svm_linear")
-        spark.createDataFrame([(FEATURES[j], float(w)) for j, w in enumerate(model.weights)]
+        local_frame(spark, [(FEATURES[j], float(w)) for j, w in enumerate(model.weights)]
                               + [("(intercept)", model.intercept)], "term string, weight double") \
             .write.mode("overwrite").parquet(path + "/model")
         test = write_table(test, path + "/predictions")

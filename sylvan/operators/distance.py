@@ -162,12 +162,11 @@ def vote(neighbours: DataFrame, query_id: str, label: str, ks: list[int] | None
 def nearest_centre(features: str, centres: list[list[float]], labels: list | None = None) -> Column:
     """Index (or label) of the closest centre, ties to the first; unrolled expressions."""
     labels = labels if labels is not None else list(range(len(centres)))
-    best = None
+    structs = []
     for lab, c in zip(labels, centres):
         d = F.lit(0.0)
         for j, v in enumerate(c):
             diff = F.col(features)[j] - F.lit(float(v))
             d = d + diff * diff
-        s = F.struct(d.alias("d"), F.lit(lab).alias("label"))
-        best = s if best is None else F.when(s["d"] < best["d"], s).otherwise(best)
-    return best
+        structs.append(F.struct(d.alias("d"), F.lit(lab).alias("label")))
+    return F.least(*structs) if len(structs) > 1 else structs[0]

@@ -196,3 +196,33 @@ def bootstrap_weights(df: DataFrame, id_col: str, replicates: int, seed: int = 1
 def fold_of_rank(rank: Column, folds: int) -> Column:
     """Deal rows in rank order into folds 0..folds-1 by position."""
     return ((rank - 1) % folds).cast("int")
+
+
+def rank_by_value(df: DataFrame, col: str, by: list[str] | None = None, rank_col: str = "rank",
+                  rows_per_range: int = 1_000_000) -> DataFrame:
+    """1-based rank of every row by a numeric column within each ``by`` group.
+
+    Rows are split into value ranges by approximate quantiles, range offsets come from
+    per-range counts (a small table), and the window runs inside each range, so no
+    group is ranked in a single task. Equal values are ranked in an arbitrary but
+    fixed order only when ``col`` is unique, as it is for ids.
+    """
+    import math as _m
+    by = list(by or [])
+    n = df.count()
+    groups = max(1, df.select(*by).distinct().count()) if by else 1
+    ranges = max(1, _m.ceil(n / groups / rows_per_range))
+    x = F.col(col)
+    if ranges == 1:
+        return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*by).orderBy(x)).cast("long"))
+    probs = [i / ranges for i in range(1, ranges)]
+    bounds = df.groupBy(*by).agg(F.percentile_approx(col, probs, 10 * ranges).alias("_b"))
+    tagged = (df.join(F.broadcast(bounds), by) if by else df.crossJoin(F.broadcast(bounds))) \
+        .withColumn("_r", F.size(F.filter("_b", lambda b: b < x))).drop("_b")
+    cnt = tagged.groupBy(*by, "_r").agg(F.count(F.lit(1)).alias("_c"))
+    wo = Window.partitionBy(*by).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offs = cnt.select(*by, "_r", F.coalesce(F.sum("_c").over(wo), F.lit(0)).alias("_o"))
+    w = Window.partitionBy(*by, "_r").orderBy(x)
+    return (tagged.join(F.broadcast(offs), by + ["_r"])
+            .withColumn(rank_col, (F.col("_o") + F.row_number().over(w)).cast("long"))
+            .drop("_r", "_o"))

@@ -125,7 +125,8 @@ def cover_class_weights(spark: SparkSession, data_dir: str, priors: dict | None
 def cover_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cover type cut to the size of the rarest, keeping the smallest keys."""
     clean = clean_plots(read_plots(spark, data_dir)).select("plot_id", "cover_type")
-    return sampling.undersample(clean, plot_key(), "plot_id", "cover_type")
+    return sampling.undersample(clean, plot_key(), "plot_id", "cover_type") \
+        .select("plot_id", "cover_type")
 
 
 def cover_oversample(spark: SparkSession, data_dir: str) -> DataFrame:

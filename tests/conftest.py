@@ -11,16 +11,20 @@ import pytest
 from sylvan.session import build_session
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """Folder holding sf0.001, sf0.01 and sf0.1, named by TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="sylvan-test-")
+    # Python workers import the package from the repository.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
+    work = tempfile.mkdtemp(prefix="sylvan-test-", dir="/tmp")
     session = build_session(
         master="local[4]", app="sylvan-tests", shuffle_partitions=4,
         extra={"spark.checkpoint.dir": os.path.join(work, "checkpoints"),
@@ -81,16 +85,37 @@ def _norm(v, places):
     return v
 
 
-def assert_same_rows(df, sql: str, data_dir: str, places: int = 6):
-    """The Spark result and the DuckDB result hold the same multiset of rows."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) <= rel * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(df, sql: str, data_dir: str, places: int = 6, rel: float = 1e-9,
+                     key_cols: list[str] | None = None):
+    """The Spark result and the DuckDB result hold the same multiset of rows.
+
+    Rows are matched by ``key_cols`` (all columns by default, doubles rounded to
+    ``places``) and doubles are compared with a relative tolerance, since sums in
+    another order differ in the last bits.
+    """
     got_cols = df.columns
-    rows = [tuple(_norm(r[c], places) for c in got_cols) for r in df.collect()]
+    rows = [tuple(_norm(r[c], 12) for c in got_cols) for r in df.collect()]
     cols, expected = duck_rows(sql, data_dir)
     idx = [cols.index(c) for c in got_cols]
-    exp = [tuple(_norm(r[i], places) for i in idx) for r in expected]
-    key = lambda t: tuple((x is None, str(x)) for x in t)
+    exp = [tuple(_norm(r[i], 12) for i in idx) for r in expected]
+    if key_cols is None:
+        key_cols = list(got_cols)
+    kpos = [got_cols.index(c) for c in key_cols]
+
+    def key(t):
+        k = [t[i] for i in kpos] if kpos else list(t)
+        return tuple((x is None, str(round(x, places)) if isinstance(x, float) else str(x)) for x in k)
+
     rows.sort(key=key)
     exp.sort(key=key)
     assert len(rows) == len(exp), f"{len(rows)} rows, expected {len(exp)}"
     for a, b in zip(rows, exp):
-        assert a == b, f"{a} != {b}"
+        assert _close(a, b, rel), f"{a} != {b}"

@@ -33,7 +33,7 @@ def build_session(master: str = "local[*]", app: str = "sylvan", shuffle_partiti
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session; registers it with the context.
 
-    Iterative jobs cut their lineage with ``DataFrame.checkpoint()`` into this folder,
+    Iterative jobs cut their lineage by writing tables into this folder and reading them back,
     so a lost executor only costs the current round.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)

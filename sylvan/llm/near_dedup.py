@@ -6,9 +6,9 @@ samples are folded into a parity bitmap: each sample flips one bit, so samples t
 documents share cancel out, and the number of ones in the XOR of their bitmaps tells how
 similar they are. Candidates that may reach the limit are confirmed on their full sets.
 
-Large groups never turn into all their pairs. First each node is compared with the smallest
-node of its bands, which links almost all of a group. After that only candidates that are
-still in different groups are compared.
+Large groups never turn into all their pairs. First each node is compared with the most
+central node of its bands, which links most of a group. After that only nodes that are still
+apart are compared: block by block inside large clusters, pair by pair elsewhere.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ SKETCH_BITS = 512
 SKETCH_LIMIT = 0.55
 FACTORS = (np.random.default_rng(11).integers(0, 2 ** 31, (SAMPLES, 1)) * 2 + 1).astype(np.uint32)
 SHIFTS = np.random.default_rng(12).integers(0, 2 ** 32, (SAMPLES, 1)).astype(np.uint32)
+#: Nodes around one hub from which on they are compared in blocks, and nodes in a block.
+LARGE_CLUSTER, BLOCK = 50, 500
+#: Ids that are sent to every executor to pick texts (at most 64 MB); more are joined by a shuffle.
+BROADCAST_IDS = 4_000_000
 NUMBERS = WordNumbers()
 
 
@@ -102,30 +107,92 @@ def shingle_marks(docs: DataFrame) -> DataFrame:
         mark, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (low, high) whose full shingle sets share ``percent`` of their union.
+def with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` with the ``text`` of the document ``node``.
 
-    Texts of documents that occur in pairs are read once and brought together by ``low``.
+    Texts that nobody wants aren't shuffled as long as the ids fit on every executor.
     """
-    wanted = pairs.select("low", F.col("high").alias("_id")).union(pairs.select("low", "low")).distinct()
-    texts = written(docs.select(F.col("doc_id").cast("long").alias("_doc"), "text").join(wanted, F.col("_doc") == F.col("_id"))
-                    .select("low", F.col("_id").alias("high"), "text"), "candidate-texts")
-    first = texts.where("low = high").select("low", F.col("text").alias("low_text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    ids = written(wanted.select("node").distinct(), "wanted-ids")
+    if ids.count() <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(ids), "node", "left_semi")
+    return texts.join(wanted, "node")
+
+
+def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (hub, node) whose full shingle sets share ``percent`` of their union."""
+    wanted = pairs.select("hub", "node").union(pairs.select("hub", "hub")).distinct()
+    texts = written(with_texts(docs, wanted), "candidate-texts")
+    first = texts.where("hub = node").select("hub", F.col("text").alias("hub_text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, own = None, shingle_set(None)
         for batch in batches:
             similar = []
-            for low, low_text, text in zip(batch.column("low").to_pylist(), column_bytes(batch, "low_text"), column_bytes(batch, "text")):
-                if low_text is not last and low_text != last:
-                    last, own = low_text, shingle_set(low_text)
+            for hub_text, text in zip(column_bytes(batch, "hub_text"), column_bytes(batch, "text")):
+                if hub_text != last:
+                    last, own = hub_text, shingle_set(hub_text)
                 other = shingle_set(text)
-                common = len(own) + len(other) - len(np.union1d(own, other))
+                common = len(np.intersect1d(own, other, assume_unique=True))
                 similar.append(100 * common >= percent * (len(own) + len(other) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("low"), batch.column("high")], names=["low", "high"]).filter(pa.array(similar, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column("hub"), batch.column("node")], names=["hub", "node"]).filter(pa.array(similar, pa.bool_()))
+
+    both = texts.where("hub != node").join(first, "hub").select("hub", "hub_text", "node", "text")
+    return both.mapInArrow(compare, "hub long, node long").distinct()
+
 
-    both = texts.where("low < high").join(first, "low").select("low", "low_text", "high", "text")
-    return both.mapInArrow(compare, "low long, high long").distinct()
+def links_between(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links that join the groups of ``rows``: no more than it takes to hold them together.
+
+    Rows are (node, label, open, text); open rows are compared with the others, on full sets.
+    """
+    others, opened = rows[~rows.open], rows[rows.open]
+    sets = [shingle_set(t.encode()) for t in others.text]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    order = np.argsort(flat := np.concatenate([np.empty(0, np.uint64), *sets]), kind="stable")
+    flat, owner = flat[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    labels, nodes, top, found = others.label.to_numpy(), others.node.to_numpy(), {}, []
+
+    def group(label: int) -> int:
+        while label in top:
+            label = top[label]
+        return label
+
+    for node, label, text in zip(opened.node, opened.label, opened.text):
+        own = shingle_set(text.encode())
+        first, last = np.searchsorted(flat, own), np.searchsorted(flat, own, "right")
+        held = last - first
+        places = np.repeat(first - np.r_[0, np.cumsum(held)[:-1]], held) + np.arange(held.sum())
+        common = np.bincount(owner[places], minlength=len(sets))
+        for i in np.flatnonzero(100 * common >= percent * (len(own) + sizes - common)):
+            a, b = group(label), group(labels[i])
+            if a != b:
+                top[a] = b
+                found.append((node, nodes[i]))
+    return pd.DataFrame(found, columns=["hub", "node"], dtype="int64")
+
+
+def links_in_clusters(docs: DataFrame, clustered: DataFrame, percent: int) -> DataFrame:
+    """Links between groups of a large cluster, from rows (cluster, node, label).
+
+    Nodes outside a cluster's largest group are compared with all of its nodes. Both sides are
+    cut into blocks, so a task holds two blocks of texts however large the cluster is.
+    """
+    groups = clustered.groupBy("cluster", "label").count().groupBy("cluster").agg(
+        F.sum("count").alias("nodes"), F.max(F.struct("count", "label")).alias("main"))
+    groups = groups.where((F.col("nodes") >= LARGE_CLUSTER) & (F.col("main.count") < F.col("nodes"))).select(
+        "cluster", F.col("main.label").alias("main"), F.ceil(F.col("nodes") / BLOCK).alias("blocks"),
+        F.ceil((F.col("nodes") - F.col("main.count")) / BLOCK).alias("open_blocks"))
+    texts = written(with_texts(docs, clustered.join(groups, "cluster")), "cluster-texts")
+
+    def dealt(rows: DataFrame, is_open: bool, own: str, other: str, names: tuple[str, str]) -> DataFrame:
+        own_block = F.pmod(F.xxhash64("node"), F.col(own)).alias(names[0])
+        return rows.select("cluster", "node", "label", F.lit(is_open).alias("open"), "text", own_block,
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(names[1]))
+
+    sides = dealt(texts.where("label != main"), True, "open_blocks", "blocks", ("i", "j")).unionByName(
+        dealt(texts, False, "blocks", "open_blocks", ("j", "i")))
+    return sides.groupBy("cluster", "i", "j").applyInPandas(lambda rows: links_between(rows, percent), "hub long, node long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -136,7 +203,7 @@ def connected(links: DataFrame) -> DataFrame:
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("low", "high") % 1_000_000_007)).first())
 
-    links = written(links.select("low", "high").distinct(), "links")
+    links = written(links.select(F.least("hub", "node").alias("low"), F.greatest("hub", "node").alias("high")).distinct(), "links")
     before, now = None, state(links)
     while now != before:
         both = links.union(links.select("high", "low"))
@@ -167,25 +234,34 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     facts = nodes.select("node", "n_shingles", "sketch")
 
     members = nodes.select("node", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("last")).where("low < last")
-    members = written(members.join(shared.drop("last"), "band"), "band-members")
-
-    nearest = members.where("low < node").groupBy("node", "low").count().groupBy("node").agg(
-        F.max(F.struct("count", -F.col("low"))).alias("best")).select("node", (-F.col("best.col2")).alias("low"))
-    pairs = (nearest.join(facts.alias("h"), "node").select("low", F.struct("node", "n_shingles", "sketch").alias("h"))
-             .join(facts.select(F.col("node").alias("low"), F.struct("n_shingles", "sketch").alias("l")), "low")
-             .where(may_be_similar("l", "h", percent)).select("low", F.col("h.node").alias("high")))
+    shared = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("last"), F.count("*").alias("size"))
+    members = written(members.join(shared.where("low < last").select("band", "size"), "band"), "band-members")
+
+    # The original of many copies agrees with them in more places than they do with each other.
+    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    hubs = members.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    nearest = (members.join(hubs, "band").where(F.col("hub.node") != F.col("node")).groupBy("node", "hub").count()
+               .groupBy("node").agg(F.max(F.struct("count", "hub")).alias("best")).select("node", F.col("best.hub.node").alias("hub")))
+    pairs = (nearest.join(facts.alias("h"), "node").select("hub", F.struct("node", "n_shingles", "sketch").alias("h"))
+             .join(facts.select(F.col("node").alias("hub"), F.struct("n_shingles", "sketch").alias("l")), "hub")
+             .where(may_be_similar("l", "h", percent)).select("hub", F.col("h.node").alias("node")))
     links = written(confirmed(docs, written(pairs, "hub-pairs"), percent), "hub-links")
-    groups = connected(links)
 
-    grouped = members.join(groups, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
+    clusters = members.join(hubs, "band").groupBy("node").agg(F.max("hub").alias("hub")).select("node", F.col("hub.node").alias("cluster"))
+    clusters = written(clusters, "clusters")
+    clustered = clusters.join(connected(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    links = links.union(written(links_in_clusters(docs, clustered, percent), "cluster-links"))
+
+    large = clusters.groupBy("cluster").count().select("cluster", (F.col("count") >= LARGE_CLUSTER).alias("large"))
+    placed = clusters.join(large, "cluster").join(connected(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    grouped = members.join(placed, "node").select("band", "node", "label", "cluster", "large")
     split = grouped.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("band")
-    open_members = written(grouped.join(split, "band").join(facts, "node"), "open-members")
-    cross = (open_members.alias("l").join(open_members.alias("h"), (F.col("l.band") == F.col("h.band")) & (F.col("l.node") < F.col("h.node"))
-                                          & (F.col("l.label") != F.col("h.label")) & may_be_similar("l", "h", percent))
-             .select(F.col("l.node").alias("low"), F.col("h.node").alias("high")).distinct())
-    more = confirmed(docs, written(cross, "cross-pairs"), percent)
-    groups = connected(links.union(more))
+    apart = written(grouped.join(split, "band").join(facts, "node"), "members-apart")
+    same_cluster = F.col("l.large") & (F.col("l.cluster") == F.col("h.cluster"))
+    cross = (apart.alias("l").join(apart.alias("h"), (F.col("l.band") == F.col("h.band")) & (F.col("l.node") < F.col("h.node"))
+                                   & (F.col("l.label") != F.col("h.label")) & ~same_cluster & may_be_similar("l", "h", percent))
+             .select(F.col("l.node").alias("hub"), F.col("h.node").alias("node")).distinct())
+    groups = connected(links.union(confirmed(docs, written(cross, "cross-pairs"), percent)))
 
     labels = sets.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("label", "node").alias("label"))
     return marks.join(labels, ["set_a", "set_b"], "left").select(

@@ -8,14 +8,18 @@ several times faster than encoding each text and gives the same ids.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
+from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from sylvan.llm.words import REMEMBERED_WORDS, in_blocks
+from sylvan.llm.words import in_blocks
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+#: Words whose ids a worker remembers before it starts anew (about 200 bytes each).
+REMEMBERED_WORDS = 1_000_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -46,28 +50,26 @@ class WordTokenizer:
             split = [(t if b"<|" in t else t.lower()).split() for t in ((texts[i] or b"") for i in block)]
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-            self._learn(set().union(*split).difference(self.known))
+            self._learn(list(set().union(*split).difference(self.known)))
             out += [b"".join(map(self.known.__getitem__, words)) for words in split]
         return out
 
-    def _learn(self, words: set[bytes]) -> None:
-        plain: dict[str, list[tuple[bytes, str]]] = {}
-        other = {}
-        for word in words:
-            text = word.decode()
-            stem = text.rstrip(".,")
-            if stem.isalpha():
-                plain.setdefault(stem, []).append((word, text[len(stem):]))
+    def _learn(self, words: list[bytes]) -> None:
+        texts = list(map(bytes.decode, words))
+        stems = [t.rstrip(".,") for t in texts]
+        letters = list(map(str.isalpha, stems))
+        plain = set(itertools.compress(stems, letters))
+        ids_of = dict(zip(plain, self._letters(list(plain))))
+        tails = {t[len(s):] for t, s in zip(texts, stems)}
+        tail_ids = dict(zip(tails, self._each(tails)))
+        for word, text, stem, is_plain in zip(words, texts, stems, letters):
+            if is_plain:
+                ids = ids_of[stem]
+                self.known[word] = ids if len(stem) == len(text) else ids + tail_ids[text[len(stem):]]
             else:
-                other[word] = text
-        tails = sorted({tail for uses in plain.values() for _, tail in uses if tail})
-        ids_of_tail = dict(zip(tails, self._each(tails))) | {"": b""}
-        for (stem, uses), ids in zip(plain.items(), self._letters(list(plain))):
-            for word, tail in uses:
-                self.known[word] = ids + ids_of_tail[tail]
-        self.known.update(zip(other, self._each(list(other.values()))))
-
-    def _each(self, texts: list[str]) -> list[bytes]:
+                self.known[word] = self._each([text])[0]
+
+    def _each(self, texts: Iterable[str]) -> list[bytes]:
         return [packed(self.library.encode(t, add_special_tokens=False).ids) for t in texts]
 
     def _letters(self, stems: list[str]) -> list[bytes]:

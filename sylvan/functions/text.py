@@ -27,5 +27,5 @@ def canonical_name(col: Column) -> Column:
 
 def clean_code(col: Column) -> Column:
     """Trimmed, upper-cased code; null when null or empty."""
-    s = F.upper(collapse_spaces(col))
+    s = F.upper(F.regexp_replace(col, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
     return F.when(F.length(s) > 0, s)

@@ -108,19 +108,22 @@ def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every unordered pair of columns, in one aggregation.
 
     Returns ``feature_a, feature_b, pos_a, pos_b, n, r`` with ``pos_a < pos_b`` (the
-    column positions) and ``n`` the rows used.
+    column positions) and ``n`` the rows used. ``r`` is null if one column is constant.
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     pairs = []
     for i in range(len(cols)):
         for j in range(i + 1, len(cols)):
-            aggs.append(F.corr(cols[i], cols[j]).alias(f"r_{i}_{j}"))
+            both = F.col(cols[i]).isNotNull() & F.col(cols[j]).isNotNull()
+            a, b = F.when(both, F.col(cols[i])), F.when(both, F.col(cols[j]))
+            r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+            aggs.append(F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias(f"r_{i}_{j}"))
             pairs.append((i, j))
     row = df.agg(*aggs)
     structs = [F.struct(F.lit(cols[i]).alias("feature_a"), F.lit(cols[j]).alias("feature_b"),
                         F.lit(i + 1).alias("pos_a"), F.lit(j + 1).alias("pos_b"),
                         F.col("_n").alias("n"),
-                        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"r_{i}_{j}"))).alias("r"))
+                        F.col(f"r_{i}_{j}").alias("r"))
                for i, j in pairs]
     return row.select(F.inline(F.array(*structs)))
 

@@ -194,9 +194,6 @@ FROM {SIGHTING_CLIMATE_SQL} x GROUP BY species, biome"""
 
 # ---------------------------------------------------------------- mixture models of the niche
 
-_MIX_CACHE: dict = {}
-
-
 def niche_mixtures(spark: SparkSession, data_dir: str, species: str | None = None,
                    ks: list[int] | None = None, families: list[str] | None = None):
     """Fit every (k, family) mixture to one species' scaled environment.
@@ -210,9 +207,6 @@ def niche_mixtures(spark: SparkSession, data_dir: str, species: str | None = Non
 
     ks = ks or list(range(1, 10))
     families = families or mixture.FAMILIES
-    key = (id(spark), data_dir, species, tuple(ks), tuple(families))
-    if key in _MIX_CACHE:
-        return _MIX_CACHE[key]
     train, _ = training_rows(spark, data_dir, species)
     sc = env_scaler(train)
     z = train.select("record_id", sc.column("bio1").alias("z_bio1"),
@@ -220,15 +214,14 @@ def niche_mixtures(spark: SparkSession, data_dir: str, species: str | None = Non
     cols = ["z_bio1", "z_bio12"]
     n = z.count()
     starts = kmeans.start_rows(z, "record_id", cols, lambda s, i: row_key(101, i), 1, max(ks))
-    cands = kmeans.sweep(z, cols, [k for k in ks if k <= n], starts, max_iter=20)
+    cands = kmeans.sweep(z, cols, [k for k in ks if k <= n], starts)
     centres = {c.k: c.centres for c in cands}
     cov = z.agg(F.var_samp("z_bio1").alias("a"), F.var_samp("z_bio12").alias("b"),
                 F.covar_samp("z_bio1", "z_bio12").alias("c")).first()
     data_cov = np.array([[cov["a"], cov["c"]], [cov["c"], cov["b"]]], dtype=float)
     inits = mixture.initial_models(centres, data_cov, families)
     fits = mixture.fit_em(z, cols, inits, n)
-    _MIX_CACHE[key] = (z, sc, fits)
-    return _MIX_CACHE[key]
+    return z, sc, fits
 
 
 def gmm_criteria_sightings(spark: SparkSession, data_dir: str, species: str | None = None) -> DataFrame:

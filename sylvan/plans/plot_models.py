@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,15 +51,9 @@ def scaled_split(spark, data_dir):
 
 # ---------------------------------------------------------------- trees
 
-_TREE_CACHE: dict = {}
-
-
 def gini_tree(spark, data_dir, cols=None, pruned=True):
     """The Gini tree: leaves of 7, nodes under 20 not split, then pruned at cp 0.01."""
     cols = cols or PREDICTORS
-    key = (id(spark), data_dir, tuple(cols), pruned)
-    if key in _TREE_CACHE:
-        return _TREE_CACHE[key]
     split, classes = coded(plots.split_plots(spark, data_dir))
     train = split.where(F.col("part") == "train")
     tree, _ = trees.fit_tree(train, cols, "code", "gini", min_leaf=7)
@@ -66,8 +61,7 @@ def gini_tree(spark, data_dir, cols=None, pruned=True):
     tree = trees.collapse(tree, lambda i: n[i] >= 20)
     if pruned:
         tree = trees.prune(tree, 0.01)
-    _TREE_CACHE[key] = (split, classes, tree)
-    return _TREE_CACHE[key]
+    return split, classes, tree
 
 
 def cover_tree_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,21 +147,14 @@ def cover_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forest
 
-_FOREST_CACHE: dict = {}
-
-
 def forest(spark, data_dir, n_trees: int = 200):
-    key = (id(spark), data_dir, n_trees)
-    if key not in _FOREST_CACHE:
-        split, classes = coded(plots.split_plots(spark, data_dir))
-        train = split.where(F.col("part") == "train")
-        f = trees.fit_forest(train, PREDICTORS, "code", "plot_id", n_trees=n_trees, seed=SEED)
-        _FOREST_CACHE[key] = (split, classes, f)
-    return _FOREST_CACHE[key]
+    """The split plots, their classes and the forest fitted to the training part."""
+    split, classes = coded(plots.split_plots(spark, data_dir))
+    train = split.where(F.col("part") == "train")
+    return split, classes, trees.fit_forest(train, PREDICTORS, "code", "plot_id", n_trees=n_trees, seed=SEED)
 
 
-def _test_predictions(spark, data_dir):
-    split, classes, f = forest(spark, data_dir)
+def _test_predictions(split, classes, f):
     test = split.where(F.col("part") == "test")
     pred = trees.predict_codes(test, PREDICTORS, f.trees, ["plot_id", "cover_type"])
     return pred.withColumn("predicted", decode(F.col("predicted_code"), classes))
@@ -175,9 +162,9 @@ def _test_predictions(spark, data_dir):
 
 def cover_forest_holdout(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Per-class test error of the 200-tree forest; saves the forest and test predictions."""
-    pred = _test_predictions(spark, data_dir)
+    split, classes, f = forest(spark, data_dir)
+    pred = _test_predictions(split, classes, f)
     if write:
-        split, classes, f = forest(spark, data_dir)
         path = output_dir(spark, "cover_forest")
         rows = []
         for t, tree in enumerate(f.trees):
@@ -243,7 +230,7 @@ def cover_permutation_importance(spark: SparkSession, data_dir: str) -> DataFram
     pred = trees.predict_codes(copies, PREDICTORS, f.trees, ["plot_id", "cover_type", "feature"])
     pred = pred.withColumn("ok", (decode(F.col("predicted_code"), classes) == F.col("cover_type")).cast("int"))
     perm = pred.groupBy("feature").agg(F.avg("ok").alias("permuted_accuracy"))
-    base = _test_predictions(spark, data_dir).agg(
+    base = _test_predictions(split, classes, f).agg(
         F.avg((F.col("predicted") == F.col("cover_type")).cast("int")).alias("b")).first()["b"]
     out = perm.select("feature", F.lit(base).alias("base_accuracy"), "permuted_accuracy",
                       (F.lit(base) - F.col("permuted_accuracy")).alias("drop"))
@@ -257,7 +244,7 @@ def cover_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [c for c in PREDICTORS if c != "elevation"]
     model = trees.fit_regression_forest(split.where(F.col("part") == "train"), cols, "elevation")
     test = model.transform(split.where(F.col("part") == "test").withColumn(
-        "_features", __import__("pyspark.ml.functions", fromlist=["array_to_vector"]).array_to_vector(
+        "_features", array_to_vector(
             F.array(*[F.col(c).cast("double") for c in cols]))))
     res = F.col("elevation") - F.col("prediction")
     return test.agg(F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(res * res)).alias("rmse"),

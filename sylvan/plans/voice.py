@@ -57,17 +57,10 @@ def scaled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.transform(rows, FEATURES).persist()
 
 
-_LINEAR_CACHE: dict = {}
-
-
 def linear_svm(spark: SparkSession, data_dir: str):
-    """The linear SVM (cost 1) on scaled training rows, reused by the reports on it."""
-    key = (id(spark), data_dir)
-    if key not in _LINEAR_CACHE:
-        data = scaled_split(spark, data_dir)
-        model = svm.fit_linear_svm(data.where(F.col("part") == "train"), FEATURES, "status", 1.0)
-        _LINEAR_CACHE[key] = (data, model)
-    return _LINEAR_CACHE[key]
+    """The linear SVM (cost 1) on scaled training rows, and the scaled rows."""
+    data = scaled_split(spark, data_dir)
+    return data, svm.fit_linear_svm(data.where(F.col("part") == "train"), FEATURES, "status", 1.0)
 
 
 # ---------------------------------------------------------------- jobs
@@ -203,9 +196,6 @@ def voice_svm_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_curve(test, "score", "status", 1)
 
 
-_RBF_CACHE: dict = {}
-
-
 def rbf_scores(spark: SparkSession, data_dir: str, gamma: float | None = None,
                cost: float = 1.0, max_landmarks: int = 2000) -> DataFrame:
     """Margins of the Gaussian-kernel SVM for every split row.
@@ -213,9 +203,6 @@ def rbf_scores(spark: SparkSession, data_dir: str, gamma: float | None = None,
     Landmarks are the training rows with the smallest keys, at most ``max_landmarks``
     (all of them at the sizes tested, which makes the kernel solution exact).
     """
-    key = (id(spark), data_dir, gamma, cost, max_landmarks)
-    if key in _RBF_CACHE:
-        return _RBF_CACHE[key]
     gamma = gamma or 1.0 / len(FEATURES)
     data = scaled_split(spark, data_dir)
     train = data.where(F.col("part") == "train")
@@ -224,9 +211,7 @@ def rbf_scores(spark: SparkSession, data_dir: str, gamma: float | None = None,
     nys = svm.fit_nystroem(lm_rows.to_numpy(dtype=float), gamma)
     phi = nys.transform(data, FEATURES, ["recording", "status", "part"]).persist()
     model = svm.fit_linear_svm_array(phi.where(F.col("part") == "train"), "phi", "status", cost)
-    out = phi.withColumn("margin", model.margin()).drop("phi").persist()
-    _RBF_CACHE[key] = out
-    return out
+    return phi.withColumn("margin", model.margin()).drop("phi")
 
 
 def voice_svm_rbf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import uuid
 
@@ -54,7 +55,10 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a job's written tables.
+    """A new folder for the tables of one run of a job.
+
+    Each run has its own, so tables returned by earlier runs stay readable. Names start
+    with the time in UTC: the last one in order is the newest.
 
     ``spark.sylvan.output.dir`` when set, else ``<spark.checkpoint.dir>/tables``. Both are
     shared storage on a cluster; nothing is written to a machine-local folder.
@@ -62,7 +66,8 @@ def output_dir(spark: SparkSession, name: str) -> str:
     root = spark.conf.get(OUTPUT_CONF, None)
     if not root:
         root = os.path.join(checkpoint_dir(spark), "tables")
-    return os.path.join(root, name)
+    started = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(root, name, f"{started}-{uuid.uuid4().hex[:8]}")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

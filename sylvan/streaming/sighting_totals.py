@@ -117,6 +117,17 @@ def start(totals: DataFrame, table: KeyedTable, checkpoint: str, available_now:
     return writer.start()
 
 
+def _records(spark: SparkSession, data_dir: str, glob: str | None, max_files: int | None) -> DataFrame:
+    """The ``sightings`` table as a stream, be it one file or a folder of part files; with
+    ``glob``, the files of ``data_dir`` that match it."""
+    table = "sightings.parquet"
+    if not glob:
+        files = spark.read.schema(SCHEMAS["sightings"]).parquet(f"{data_dir}/{table}").inputFiles()
+        if len(files) != 1 or not files[0].endswith(f"/{table}"):
+            return valid_records(read_stream(spark, f"{data_dir}/{table}", "*", max_files))
+    return valid_records(read_stream(spark, data_dir, glob or table, max_files))
+
+
 def _run(spark: SparkSession, totals: DataFrame, name: str, keys: list[str], checkpoint: str | None,
          table_path: str | None) -> DataFrame:
     root = checkpoint or scratch_dir(spark, name)
@@ -130,7 +141,7 @@ def _run(spark: SparkSession, totals: DataFrame, name: str, keys: list[str], che
 
 
 def stream_cell_counts(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
-                       table_path: str | None = None, glob: str = "sightings.parquet",
+                       table_path: str | None = None, glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the sighting files of ``data_dir`` and return the running totals per species and cell.
 
@@ -138,16 +149,16 @@ def stream_cell_counts(spark: SparkSession, data_dir: str, checkpoint: str | Non
     one stopped and only reads new files; without one every call starts afresh in a new
     folder under the session's checkpoint directory.
     """
-    records = valid_records(read_stream(spark, data_dir, glob, max_files_per_trigger))
+    records = _records(spark, data_dir, glob, max_files_per_trigger)
     return _run(spark, cell_totals(records), "stream_cell_counts", CELL_KEYS, checkpoint, table_path)
 
 
 def stream_monthly_counts(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
-                          table_path: str | None = None, glob: str = "sightings.parquet",
+                          table_path: str | None = None, glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the sighting files of ``data_dir`` and return the counts per species and month,
     with past months updated as late records arrive."""
-    records = valid_records(read_stream(spark, data_dir, glob, max_files_per_trigger))
+    records = _records(spark, data_dir, glob, max_files_per_trigger)
     return _run(spark, monthly_totals(records), "stream_monthly_counts", MONTH_KEYS, checkpoint, table_path)
 
 

@@ -68,3 +68,10 @@ def test_monthly_counts_update_past_months(spark):
     key = lambda rs: sorted((r["species"], r["month"], r["n_records"], r["n_late"]) for r in rs)
     assert key(out) == key(want)
     assert all(r["month"].day == 1 and r["month"].hour == 0 for r in out)
+
+
+def test_table_as_one_file_or_as_parts(spark, sf001):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    spark.read.parquet(f"{sf001}/sightings.parquet").repartition(3).write.parquet(f"{root}/sightings.parquet")
+    whole, parts = (sorted(st.stream_cell_counts(spark, d).collect()) for d in (sf001, root))
+    assert whole and whole == parts

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.llm.tables import read_table, rows_with_ids, written
-from sylvan.llm.words import column_bytes
+from sylvan.llm.tables import read_table, rows_with_ids, sent_if_small, written
+from sylvan.llm.words import each_bytes
 
 PART = 4096
 MODULI = (2_147_483_647, 2_147_483_629)
@@ -52,7 +52,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in column_bytes(batch, "text"):
+            for text in each_bytes(batch, "text"):
                 data = (text or b"").translate(None, SPACES.encode())
                 rows.append((len(data), *fingerprint(data), hashlib.sha256(data).hexdigest()))
             made = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.string()])]
@@ -78,7 +78,7 @@ def differing(docs: DataFrame, prints: DataFrame, part_chars: int = 65_536) -> D
     text = F.translate("text", SPACES, "")
     places = F.sequence(F.lit(0), (F.length("_text") / part_chars).cast("int"))
     texts = (docs.select(F.col("doc_id").cast("long").alias("_doc"), "text")
-             .join(members, F.col("_doc").eqNullSafe(F.col("_id")))
+             .join(sent_if_small(members), F.col("_doc").eqNullSafe(F.col("_id")))
              .select(*key, text.alias("_text")))
     parts = texts.select(*key, F.posexplode(
         F.transform(places, lambda i: F.substring(F.col("_text"), i * part_chars + 1, F.lit(part_chars)))).alias("place", "part"))
@@ -113,7 +113,8 @@ def without_copies(docs: DataFrame) -> DataFrame:
     groups = written(copy_groups(docs), "copy-groups")
     kept = groups.where("kept")
     repeated = groups.groupBy("doc_id").count().where("count > 1")
-    once = rows_with_ids(docs, kept)
+    # Fewer ids are dropped than kept.
+    once = rows_with_ids(docs, groups.where("not kept"), "left_anti")
     if repeated.isEmpty():
         return once
     # An id that stands in several rows doesn't tell which of them stays; its text does.
@@ -125,8 +126,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
     several = (several.join(again, several["doc_id"].eqNullSafe(again["_id"]) & (F.col("_text_sha") == F.col("_sha"))
                             & (F.col("_text_n") == F.col("_n")), "left_semi")
                .dropDuplicates(["doc_id", "_text_sha"]).select(docs.columns))
-    marked = repeated.select(F.col("doc_id").alias("_repeated"))
-    return once.join(marked, once["doc_id"].eqNullSafe(marked["_repeated"]), "left_anti").unionByName(several)
+    return rows_with_ids(once, repeated, "left_anti").unionByName(several)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

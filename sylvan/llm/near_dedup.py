@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.llm.tables import read_table, rows_with_ids, written
-from sylvan.llm.words import WordNumbers, column_bytes, mixed, window_numbers
+from sylvan.llm.tables import read_table, rows_with_ids, sent_if_small, written
+from sylvan.llm.words import WordNumbers, each_bytes, mixed, remembered, window_numbers
 
 WIDTH = 5
 #: Documents at 75 % similarity agree in one of 40 bands of 5 but for 2 in 100,000 cases.
@@ -37,14 +37,11 @@ FACTORS = (np.random.default_rng(11).integers(0, 2 ** 31, (SAMPLES, 1)) * 2 + 1)
 SHIFTS = np.random.default_rng(12).integers(0, 2 ** 32, (SAMPLES, 1)).astype(np.uint32)
 #: Nodes around one hub from which on they are compared in blocks, and nodes in a block.
 LARGE_CLUSTER, BLOCK = 50, 500
-#: Ids that are sent to every executor to pick texts (at most 64 MB); more are joined by a shuffle.
-BROADCAST_IDS = 4_000_000
-NUMBERS = WordNumbers()
 
 
 def shingle_set(text: bytes | None) -> np.ndarray:
     """Sorted numbers of the distinct runs of five words; a shorter text is one run."""
-    numbers = NUMBERS.of((text or b"").lower().split())
+    numbers = remembered("word numbers", WordNumbers).of((text or b"").lower().split())
     return np.unique(window_numbers(numbers, min(WIDTH, len(numbers)))) if len(numbers) else numbers
 
 
@@ -90,7 +87,7 @@ def shingle_marks(docs: DataFrame) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, samples = [], [], []
-            for text in column_bytes(batch, "text"):
+            for text in each_bytes(batch, "text"):
                 shingles = shingle_set(text)
                 sizes.append(len(shingles))
                 keys.append((int(shingles.sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(mixed(shingles), initial=np.uint64(0)))))
@@ -108,15 +105,9 @@ def shingle_marks(docs: DataFrame) -> DataFrame:
 
 
 def with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` with the ``text`` of the document ``node``.
-
-    Texts that nobody wants aren't shuffled as long as the ids fit on every executor.
-    """
+    """``wanted`` with the ``text`` of the document ``node``; other texts are left out first."""
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    ids = written(wanted.select("node").distinct(), "wanted-ids")
-    if ids.count() <= BROADCAST_IDS:
-        texts = texts.join(F.broadcast(ids), "node", "left_semi")
-    return texts.join(wanted, "node")
+    return texts.join(sent_if_small(wanted.select("node")), "node", "left_semi").join(wanted, "node")
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -129,7 +120,7 @@ def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         last, own = None, shingle_set(None)
         for batch in batches:
             similar = []
-            for hub_text, text in zip(column_bytes(batch, "hub_text"), column_bytes(batch, "text")):
+            for hub_text, text in zip(each_bytes(batch, "hub_text"), each_bytes(batch, "text")):
                 if hub_text != last:
                     last, own = hub_text, shingle_set(hub_text)
                 other = shingle_set(text)
@@ -271,7 +262,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 def without_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` with one document of each group of near copies, all columns as they were."""
-    return rows_with_ids(docs, near_copy_groups(docs, percent).where("kept"))
+    groups = written(near_copy_groups(docs, percent), "near-copy-groups")
+    return rows_with_ids(docs, groups.where("not kept"), "left_anti")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,15 @@ several times faster than encoding each text and gives the same ids.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
+import string
 from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from sylvan.llm.words import in_blocks
+from sylvan.llm.words import in_blocks, remembered
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker remembers before it starts anew (about 200 bytes each).
@@ -56,10 +56,11 @@ class WordTokenizer:
 
     def _learn(self, words: list[bytes]) -> None:
         texts = list(map(bytes.decode, words))
-        stems = [t.rstrip(".,") for t in texts]
+        # Signs after a word are one pre-token of their own.
+        stems = [t.rstrip(string.punctuation) for t in texts]
         letters = list(map(str.isalpha, stems))
-        plain = set(itertools.compress(stems, letters))
-        ids_of = dict(zip(plain, self._letters(list(plain))))
+        plain = list(set(itertools.compress(stems, letters)))
+        ids_of = dict(zip(plain, self._letters(plain)))
         tails = {t[len(s):] for t, s in zip(texts, stems)}
         tail_ids = dict(zip(tails, self._each(tails)))
         for word, text, stem, is_plain in zip(words, texts, stems, letters):
@@ -84,7 +85,6 @@ class WordTokenizer:
         return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-@functools.lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per file and Python worker; it keeps its words from task to task."""
-    return WordTokenizer(path)
+    """The worker's tokenizer for a file; it keeps its words from task to task."""
+    return remembered(f"word tokenizer {path}", lambda: WordTokenizer(path))

@@ -8,7 +8,6 @@ left are the tokens.
 
 from __future__ import annotations
 
-import functools
 import json
 from collections.abc import Iterator
 
@@ -20,11 +19,13 @@ from pyspark.sql import functions as F
 
 from sylvan.llm.tables import read_table
 from sylvan.llm.token_bytes import vocabulary_path
-from sylvan.llm.words import REMEMBERED_WORDS, in_blocks
+from sylvan.llm.words import in_blocks, remembered
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 #: The vocabulary's own way to cut texts into pre-tokens.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Pre-tokens whose count a worker remembers before it starts anew.
+REMEMBERED_WORDS = 500_000
 NO_PAIR = np.int32(2 ** 31 - 1)
 
 
@@ -109,10 +110,9 @@ class PairMerger:
         return [sum(map(self.known.__getitem__, found), extra) for found, extra in zip(parts, special)]
 
 
-@functools.lru_cache(maxsize=2)
 def pair_merger(path: str) -> PairMerger:
-    """One merger per vocabulary and Python worker; it keeps its pre-tokens from task to task."""
-    return PairMerger(path)
+    """The worker's merger for a vocabulary; it keeps its pre-tokens from task to task."""
+    return remembered(f"pair merger {path}", lambda: PairMerger(path))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024) -> DataFrame:

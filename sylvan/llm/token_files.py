@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sylvan.llm.tables import read_table
+from sylvan.llm.tables import read_table, small_batches, written
 from sylvan.llm.token_bytes import WORD_VOCABULARY, packed, vocabulary_path, word_tokenizer
 from sylvan.llm.words import column_bytes, in_blocks
 from sylvan.session import scratch_dir
@@ -54,11 +54,12 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     # Texts are dealt out before they are encoded: finding the ranges reads the input twice.
     ordered = (docs.select(F.col("doc_id").cast("long"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    (ordered.mapInArrow(encode, FILE_SCHEMA).write
-     .option("orc.compress", "ZSTD").option("orc.stripe.size", str(stripe_bytes))
-     .option("orc.row.index.stride", str(index_rows))
-     .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
-     .orc(path))
+    with small_batches(docs.sparkSession):
+        (ordered.mapInArrow(encode, FILE_SCHEMA).write
+         .option("orc.compress", "LZ4").option("orc.stripe.size", str(stripe_bytes))
+         .option("orc.row.index.stride", str(index_rows))
+         .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
+         .orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +71,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = (files.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
               .select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("earlier")))
+    # Written first, the small table's size is known and the ids are joined without a shuffle.
+    shards = written(shards, "token-shards")
     return (files.join(shards, "shard")
             .select("doc_id", (F.col("earlier") + F.col("shard_start")).alias("start"),
                     F.size("ids").cast("long").alias("n_tokens"), "ids"))

@@ -9,6 +9,7 @@ Its forward-backward marginals give the toxic spans and, summed up, the document
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,8 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.llm.tables import in_training_part, read_table
-from sylvan.llm.words import REMEMBERED_WORDS, column_bytes, in_blocks
+from sylvan.llm.tables import in_training_part, read_table, rows_with_ids
+from sylvan.llm.words import column_bytes, in_blocks, remembered
 
 #: Labelled documents that the model learns from, at most: toxic ones and others.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1_000, 2_000
@@ -29,6 +30,8 @@ CHAIN = 64
 FORMS = 1 << 18
 #: A word counts as itself and by its first three to six letters.
 BEGINNINGS = (3, 4, 5, 6)
+#: Words whose weight a task remembers before it starts anew.
+REMEMBERED_WORDS = 400_000
 EDGES = b"".join(bytes([c]) for c in range(128) if not chr(c).isalpha())
 
 
@@ -224,12 +227,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.3) ->
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null and empty texts get
     the score of a text without toxic words. Every row gives one row.
     """
+    run = uuid.uuid4().hex  # weights of words hold for this model only
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, float] = {}
+        known: dict[bytes, float] = remembered(f"toxicity {run}", dict)
         span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             texts, scores, spans = column_bytes(batch, "text"), [], []
-            for block in in_blocks(texts):
+            for block in in_blocks(texts, 2 << 20):
                 split = [(texts[i] or b"").lower().split() for i in block]
                 lengths = np.array([len(s) for s in split], np.int64)
                 if len(known) > REMEMBERED_WORDS:
@@ -253,8 +258,7 @@ def without_toxic_texts(docs: DataFrame, labels: DataFrame, limit: float = 0.3)
     A doc_id that several rows repeat goes if one of its texts is toxic.
     """
     model = learn_toxicity(docs.where(in_training_part()), labels)
-    toxic = score_toxicity(docs, model, limit).where("predicted = 1").select(F.col("doc_id").alias("_toxic"))
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["_toxic"]), "left_anti")
+    return rows_with_ids(docs, score_toxicity(docs, model, limit).where("predicted = 1"), "left_anti")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

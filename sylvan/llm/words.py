@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
+T = TypeVar("T")
 #: Words remembered per Python worker before the table starts anew (about 100 bytes each).
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 class WordNumbers(dict):
@@ -25,6 +27,22 @@ class WordNumbers(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+#: What this Python worker remembers about words from task to task.
+REMEMBERED: dict[str, object] = {}
+
+
+def remembered(name: str, make: Callable[[], T]) -> T:
+    """The table called ``name``, made by ``make`` if this worker doesn't hold it.
+
+    Workers serve the tasks of many jobs. A task that needs another table drops the ones that
+    earlier jobs left, so a worker never holds more than one.
+    """
+    if name not in REMEMBERED:
+        REMEMBERED.clear()
+        REMEMBERED[name] = make()
+    return REMEMBERED[name]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that every bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -48,6 +66,11 @@ def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
     return batch.column(name).cast(pa.binary()).to_pylist()
 
 
+def each_bytes(batch: pa.RecordBatch, name: str) -> Iterator[bytes | None]:
+    """A string column as UTF-8 bytes, one value in memory at a time."""
+    return (value.as_py() for value in batch.column(name).cast(pa.binary()))
+
+
 def in_blocks(texts: list[bytes | None], block_bytes: int = 4 << 20) -> Iterator[range]:
     """Index ranges of neighbouring texts that hold about ``block_bytes`` together.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 import numpy as np
 import pytest
@@ -37,16 +38,15 @@ def test_odd_texts_have_no_language(spark, sf001, odd_documents, no_documents):
 
 
 def test_toxicity_of_held_out_documents(spark, sf01):
-    truth = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
-    rows = toxicity.toxic_documents(spark, sf01).collect()
-    got = [(truth[r.doc_id], r) for r in rows if r.held_out and r.doc_id in truth]
-    toxic, clean = [r.score for t, r in got if t], [r.score for t, r in got if not t]
-    assert np.mean([a > b for a in toxic for b in clean]) > 0.8
-    assert np.mean([r.predicted for t, r in got if not t]) < 0.05
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()}
+    folder = os.path.join(os.path.dirname(sf01), "sf0.1")
+    truth = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    rows = toxicity.toxic_documents(spark, folder).collect()
+    got = [(truth[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in truth]
+    assert np.mean([p for t, p in got if t]) > 0.9
+    assert np.mean([p for t, p in got if not t]) < 0.01
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
     found = {texts[r.doc_id][s.start:s.end].strip(".,!|#*$%& ").lower() for r in rows for s in r.spans}
-    insults = {"idiot", "stupid", "moron", "loser", "scum", "clown", "worthless", "trash", "pathetic", "disgusting"}
-    assert len(insults & found) >= 5
+    assert {"idiot", "stupid", "moron", "loser", "scum", "clown", "worthless", "trash", "pathetic", "disgusting"} <= found
 
 
 def test_marginals_equal_enumeration():

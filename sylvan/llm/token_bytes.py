@@ -77,7 +77,9 @@ class WordTokenizer:
         """Ids of words made of letters, encoded as one text and cut at the ends of words."""
         if not stems:
             return []
-        ids = np.asarray(self.library.encode(" ".join(stems), add_special_tokens=False).ids, "<u4")
+        # The fast variant leaves out the places of tokens in the text, half of the work.
+        encoded, = self.library.encode_batch_fast([" ".join(stems)], add_special_tokens=False)
+        ids = np.asarray(encoded.ids, "<u4")
         ends = np.flatnonzero(self.closes_word[ids]) + 1
         if len(ends) != len(stems):  # a letter that lower-casing takes apart
             return self._each(stems)

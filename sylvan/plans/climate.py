@@ -134,6 +134,18 @@ def biome_sighting_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.select("species", "biome", F.col("n").cast("long"), share.alias("share"))
 
 
+def sightings_cell_climate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate, records and number of species of every grid cell, for a species-richness map.
+
+    Sightings are counted per cell and species first, so a busy cell is one row per species.
+    """
+    seen = (sg.load_valid(spark, data_dir).groupBy("row", "col", "species").agg(F.count("*").alias("n"))
+            .groupBy("row", "col").agg(F.sum("n").alias("n_records"), F.count("*").alias("n_species")))
+    return stacked(spark, data_dir).join(seen, ["row", "col"], "left").select(
+        "row", "col", GRID.centre_lon(F.col("col")).alias("lon"), GRID.centre_lat(F.col("row")).alias("lat"),
+        *CLIMATE_LAYERS, *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_records", "n_species")])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CELLS = """(SELECT CAST(i // 90 AS INTEGER) AS "row", CAST(i % 90 AS INTEGER) AS col
@@ -260,3 +272,8 @@ def suitability_map(spark: SparkSession, data_dir: str, species: str | None = No
     if write:
         out = write_table(out, output_dir(spark, "suitability_map"))
     return out
+
+SIGHTINGS_CELL_CLIMATE_PROFILE_SQL = f"""SELECT s."row", s.col, -85 + 0.5 * s.col + 0.25 AS lon,
+  20 - 0.5 * s."row" - 0.25 AS lat, {', '.join(f's.{c}' for c in CLIMATE_LAYERS)},
+  count(v.record_id) AS n_records, count(DISTINCT v.species) AS n_species
+FROM {STACK_SQL} s LEFT JOIN {sg.VALID_SQL} v ON s."row" = v."row" AND s.col = v.col GROUP BY ALL"""

@@ -22,7 +22,7 @@ from sylvan.operators import metrics, profile, sampling, svm
 from sylvan.operators.distance import blocked_pairs
 from sylvan.operators.prepare import all_present, fit_minmax, fit_standardizer
 from sylvan.session import output_dir
-from sylvan.sources import read_table, write_table
+from sylvan.sources import read_delimited, read_table, schema_of, write_table
 from sylvan.sources.schemas import VOICE_FEATURES
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,11 @@ def read_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "voice_recordings")
 
 
+def import_recordings(spark: SparkSession, path: str) -> DataFrame:
+    """Recordings from comma-separated text with a header line, typed like the stored table."""
+    return read_delimited(spark, path, schema=schema_of("voice_recordings"))
+
+
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_voice(spark, data_dir).where(all_present(FEATURES + ["status"]))
 

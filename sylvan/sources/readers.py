@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sylvan.sources.schemas import SCHEMAS
 
@@ -32,24 +33,35 @@ def _clean_name(name: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]+", "_", name).strip("_").lower()
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ",", id_col: str | None = None,
-                   schema=None, null_value: str = "NA") -> DataFrame:
-    """Read delimited text with a header; names lose dots and brackets.
+def read_delimited(spark: SparkSession, path: str, sep: str = ",", schema: T.StructType | None = None,
+                   missing: str = "NA") -> DataFrame:
+    """Read delimited text with a header line; names lose dots and brackets.
 
-    With ``schema`` the types are declared; without it they are inferred, which costs
-    an extra pass and is meant for exploration only. ``id_col`` names the row key,
-    which is moved to the front.
+    The first column is the row key and stays text. Types come from ``schema`` by name, or
+    else from the values: a column that holds only numbers and ``missing`` is a double.
+    ``missing`` is null in number columns; in text columns it is text like any other, and
+    nothing at all is the empty text. A quoted value may hold line breaks, so one task reads
+    a whole file: divide large inputs into several files, each with the header.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("nullValue", null_value)
-    if schema is not None:
-        df = reader.schema(schema).csv(path)
-    else:
-        df = reader.option("inferSchema", True).csv(path)
-    df = df.toDF(*[_clean_name(c) for c in df.columns])
-    if id_col:
-        key = _clean_name(id_col)
-        df = df.select(key, *[c for c in df.columns if c != key])
-    return df
+    text = (spark.read.option("header", True).option("sep", sep).option("multiLine", True)
+            .option("escape", '"').csv(path))
+    text = text.toDF(*[_clean_name(c) for c in text.columns])
+    types = {f.name: f.dataType for f in schema.fields} if schema else _types_by_value(text, missing)
+
+    def typed(name: str) -> Column:
+        if types[name] == T.StringType():
+            return F.coalesce(name, F.lit("")).alias(name)
+        return F.when(F.col(name) != missing, F.col(name)).cast(types[name]).alias(name)
+
+    return text.select(*[typed(c) for c in text.columns])
+
+
+def _types_by_value(text: DataFrame, missing: str) -> dict[str, T.DataType]:
+    key, *others = text.columns
+    numbers = text.agg(F.lit(False).alias(key), *[
+        F.coalesce(F.bool_and((F.col(c) == missing) | F.col(c).try_cast("double").isNotNull()), F.lit(True)).alias(c)
+        for c in others]).first()
+    return {c: T.DoubleType() if numbers[c] else T.StringType() for c in text.columns}
 
 
 def stack_layers(spark: SparkSession, cells: DataFrame, layers: list[str], n_rows: int,

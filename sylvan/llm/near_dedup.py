@@ -112,7 +112,9 @@ def with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (hub, node) whose full shingle sets share ``percent`` of their union."""
-    wanted = pairs.select("hub", "node").union(pairs.select("hub", "hub")).distinct()
+    if pairs.isEmpty():
+        return pairs
+    wanted = written(pairs.select("hub", "node").union(pairs.select("hub", "hub")).distinct(), "wanted-texts")
     texts = written(with_texts(docs, wanted), "candidate-texts")
     first = texts.where("hub = node").select("hub", F.col("text").alias("hub_text"))
 
@@ -164,16 +166,18 @@ def links_between(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def links_in_clusters(docs: DataFrame, clustered: DataFrame, percent: int) -> DataFrame:
-    """Links between groups of a large cluster, from rows (cluster, node, label).
+    """Links between groups of a large cluster, from rows (cluster, size, node, label).
 
     Nodes outside a cluster's largest group are compared with all of its nodes. Both sides are
     cut into blocks, so a task holds two blocks of texts however large the cluster is.
     """
-    groups = clustered.groupBy("cluster", "label").count().groupBy("cluster").agg(
+    groups = clustered.where(F.col("size") >= LARGE_CLUSTER).groupBy("cluster", "label").count().groupBy("cluster").agg(
         F.sum("count").alias("nodes"), F.max(F.struct("count", "label")).alias("main"))
-    groups = groups.where((F.col("nodes") >= LARGE_CLUSTER) & (F.col("main.count") < F.col("nodes"))).select(
+    groups = written(groups.where(F.col("main.count") < F.col("nodes")).select(
         "cluster", F.col("main.label").alias("main"), F.ceil(F.col("nodes") / BLOCK).alias("blocks"),
-        F.ceil((F.col("nodes") - F.col("main.count")) / BLOCK).alias("open_blocks"))
+        F.ceil((F.col("nodes") - F.col("main.count")) / BLOCK).alias("open_blocks")), "open-clusters")
+    if groups.isEmpty():
+        return docs.sparkSession.createDataFrame([], "hub long, node long")
     texts = written(with_texts(docs, clustered.join(groups, "cluster")), "cluster-texts")
 
     def dealt(rows: DataFrame, is_open: bool, own: str, other: str, names: tuple[str, str]) -> DataFrame:
@@ -186,28 +190,59 @@ def links_in_clusters(docs: DataFrame, clustered: DataFrame, percent: int) -> Da
     return sides.groupBy("cluster", "i", "j").applyInPandas(lambda rows: links_between(rows, percent), "hub long, node long")
 
 
+def are_stars(links: DataFrame) -> bool:
+    """True if every node is either the ``low`` end of its links or the ``high`` end of one."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("low").alias("node"), F.lit(0).alias("above")),
+                                          F.struct(F.col("high").alias("node"), F.lit(1).alias("above")))).alias("end"))
+    roles = ends.groupBy("end.node").agg(F.sum("end.above").alias("above"), F.count("*").alias("links"))
+    return roles.where((F.col("above") > 0) & (F.col("links") > 1)).isEmpty()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: columns node, label.
 
     Links are drawn to ever smaller nodes until every group is a star around its smallest.
     """
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("low", "high") % 1_000_000_007)).first())
-
     links = written(links.select(F.least("hub", "node").alias("low"), F.greatest("hub", "node").alias("high")).distinct(), "links")
-    before, now = None, state(links)
-    while now != before:
+    while not are_stars(links):
         both = links.union(links.select("high", "low"))
         least = both.groupBy("low").agg(F.min("high").alias("m")).select("low", F.least("low", "m").alias("m"))
-        larger = both.where("high > low").join(least, "low").select(F.col("m").alias("low"), "high")
-        least = larger.groupBy("high").agg(F.min("low").alias("m"))
-        drawn = larger.join(least, "high")
-        links = written(drawn.where("low > m").select(F.col("m").alias("low"), F.col("low").alias("high"))
-                        .union(least.select(F.col("m").alias("low"), "high")).where("low < high").distinct(), "links")
-        before, now = now, state(links)
+        larger = written(both.where("high > low").join(least, "low").select(F.col("m").alias("top"), "low", "high"), "larger")
+        least = larger.groupBy("high").agg(F.min("top").alias("m"))
+        drawn = larger.join(least, "high").select("m", F.explode(F.array("top", "high")).alias("high"))
+        links = written(drawn.where("m < high").select(F.col("m").alias("low"), "high").distinct(), "links")
     return links.select(F.col("high").alias("node"), F.col("low").alias("label"))
 
 
+def hub_labels(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """``clusters`` with ``label``: the last hub that each node reaches by way of its hubs.
+
+    A node has one hub at most, and hubs never form a ring. So every step can double the
+    distance: the label of a node's label becomes its own.
+    """
+    found = written(clusters.join(links, "node", "left").withColumn("label", F.coalesce("hub", "node")).drop("hub"), "labels")
+    moved = True
+    while moved:
+        above = found.where("label != node").select(F.col("node").alias("label"), F.col("label").alias("above")).distinct()
+        found = written(found.join(above, "label", "left").select(
+            "node", "cluster", "size", F.coalesce("above", "label").alias("label"), F.col("above").isNotNull().alias("moved")), "labels")
+        moved = not found.where("moved").isEmpty()
+        found = found.drop("moved")
+    return found
+
+
+def merged(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    """``labelled`` with one label for all groups that ``links`` join; only labels are linked anew."""
+    if links.isEmpty():
+        return labelled
+    labels = labelled.select("node", "label").distinct()
+    ends = links.join(labels.withColumnRenamed("label", "a"), "node").select("hub", "a").join(
+        labels.select(F.col("node").alias("hub"), F.col("label").alias("b")), "hub")
+    joined = connected(ends.where("a != b").select(F.col("a").alias("hub"), F.col("b").alias("node")))
+    joined = joined.select(F.col("node").alias("label"), F.col("label").alias("joined"))
+    return written(labelled.join(joined, "label", "left").withColumn("label", F.coalesce("joined", "label")).drop("joined"), "labels")
+
+
 def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Groups of documents linked by near copies: doc_id, n_shingles, component_id, kept.
 
@@ -231,30 +266,31 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     # The original of many copies agrees with them in more places than they do with each other.
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     hubs = members.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub"))
-    nearest = (members.join(hubs, "band").where(F.col("hub.node") != F.col("node")).groupBy("node", "hub").count()
-               .groupBy("node").agg(F.max(F.struct("count", "hub")).alias("best")).select("node", F.col("best.hub.node").alias("hub")))
-    pairs = (nearest.join(facts.alias("h"), "node").select("hub", F.struct("node", "n_shingles", "sketch").alias("h"))
+    other = F.when(F.col("hub.node") != F.col("node"), F.struct("count", "hub"))
+    around = written(members.join(hubs, "band").groupBy("node", "hub").count().groupBy("node").agg(
+        F.max(other).alias("best"), F.max("hub").alias("top")).select(
+        "node", F.col("best.hub.node").alias("hub"), F.col("top.node").alias("cluster")), "hubs-around")
+    pairs = (around.where("hub is not null").join(facts.alias("h"), "node").select("hub", F.struct("node", "n_shingles", "sketch").alias("h"))
              .join(facts.select(F.col("node").alias("hub"), F.struct("n_shingles", "sketch").alias("l")), "hub")
              .where(may_be_similar("l", "h", percent)).select("hub", F.col("h.node").alias("node")))
-    links = written(confirmed(docs, written(pairs, "hub-pairs"), percent), "hub-links")
+    links = confirmed(docs, written(pairs, "hub-pairs"), percent)
 
-    clusters = members.join(hubs, "band").groupBy("node").agg(F.max("hub").alias("hub")).select("node", F.col("hub.node").alias("cluster"))
-    clusters = written(clusters, "clusters")
-    clustered = clusters.join(connected(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
-    links = links.union(written(links_in_clusters(docs, clustered, percent), "cluster-links"))
+    sizes = around.groupBy("cluster").agg(F.count("*").alias("size"))
+    labelled = hub_labels(around.select("node", "cluster").join(sizes, "cluster"), links)
+    labelled = merged(labelled, written(links_in_clusters(docs, labelled, percent), "cluster-links"))
 
-    large = clusters.groupBy("cluster").count().select("cluster", (F.col("count") >= LARGE_CLUSTER).alias("large"))
-    placed = clusters.join(large, "cluster").join(connected(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
-    grouped = members.join(placed, "node").select("band", "node", "label", "cluster", "large")
+    grouped = members.select("band", "node").join(labelled, "node")
     split = grouped.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("band")
     apart = written(grouped.join(split, "band").join(facts, "node"), "members-apart")
-    same_cluster = F.col("l.large") & (F.col("l.cluster") == F.col("h.cluster"))
+    same_cluster = (F.col("l.size") >= LARGE_CLUSTER) & (F.col("l.cluster") == F.col("h.cluster"))
     cross = (apart.alias("l").join(apart.alias("h"), (F.col("l.band") == F.col("h.band")) & (F.col("l.node") < F.col("h.node"))
                                    & (F.col("l.label") != F.col("h.label")) & ~same_cluster & may_be_similar("l", "h", percent))
              .select(F.col("l.node").alias("hub"), F.col("h.node").alias("node")).distinct())
-    groups = connected(links.union(confirmed(docs, written(cross, "cross-pairs"), percent)))
+    labelled = merged(labelled, written(confirmed(docs, written(cross, "cross-pairs"), percent), "cross-links"))
 
-    labels = sets.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("label", "node").alias("label"))
+    smallest = labelled.groupBy("label").agg(F.min("node").alias("smallest"))
+    groups = labelled.join(smallest, "label").select("node", "smallest").distinct()
+    labels = sets.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("smallest", "node").alias("label"))
     return marks.join(labels, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -28,6 +28,14 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(sq)
 
 
+def minkowski(a: Column, b: Column, p: float) -> Column:
+    """p-norm distance between two equal-length array columns; ``p=math.inf`` is the largest gap."""
+    gaps = F.zip_with(a, b, lambda x, y: F.abs(x - y))
+    if p == math.inf:
+        return F.aggregate(gaps, F.lit(0.0), lambda s, v: F.when(s.isNotNull() & v.isNotNull(), F.greatest(s, v)))
+    return F.pow(F.aggregate(gaps, F.lit(0.0), lambda s, v: s + F.pow(v, F.lit(float(p)))), F.lit(1.0 / p))
+
+
 def squared_distances(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     """``|x_i - c_j|^2`` computed feature by feature (no Gram-matrix cancellation)."""
     out = np.zeros((x.shape[0], c.shape[0]))
@@ -52,17 +60,14 @@ def blocked_pairs(df: DataFrame, id_col: str, cols: list[str], fn: Callable, sch
     blocks. ``fn`` gets pandas frames with ``id_col`` and ``cols`` and returns a frame
     of ``schema``.
     """
-    spark = df.sparkSession
     n = df.count()
     blocks = max(1, math.ceil(n / block_rows))
     base = df.select(id_col, *cols).withColumn(
         "_blk", F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int"))
-    pairs = spark.createDataFrame([(a, b) for a in range(blocks) for b in range(a, blocks)],
-                                  "_a int, _b int")
-    left = base.join(F.broadcast(pairs), F.col("_blk") == F.col("_a")).drop("_blk")
-    base_r = base.select(*[F.col(c).alias(c) for c in base.columns])
-    pairs_r = pairs.select(F.col("_a").alias("_a"), F.col("_b").alias("_b"))
-    right = base_r.join(F.broadcast(pairs_r), F.col("_blk") == F.col("_b")).drop("_blk")
+    left = base.withColumn("_b", F.explode(F.sequence("_blk", F.lit(blocks - 1)))).withColumnRenamed("_blk", "_a")
+    # Both sides come from one table; new aliases keep their columns apart.
+    right = base.select(*[F.col(c).alias(c) for c in (id_col, *cols)], F.col("_blk").alias("_b"),
+                        F.explode(F.sequence(F.lit(0), "_blk")).alias("_a"))
 
     def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if lpdf.empty or rpdf.empty:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import combinations_with_replacement
+from operator import mul
 
 import numpy as np
 
@@ -124,6 +127,15 @@ def sweep_columns(df: DataFrame, stats: dict[str, float], op: str = "-") -> Data
     return df.withColumns({c: fn(F.col(c), F.lit(v)) for c, v in stats.items()})
 
 
+def poly_expand(df: DataFrame, cols: list[str], degree: int = 2) -> DataFrame:
+    """Add every power and cross term of ``cols`` up to ``degree``.
+
+    A term is named by its factors: ``x*x``, ``x*y``. It is null where a factor is null.
+    """
+    terms = [t for d in range(2, degree + 1) for t in combinations_with_replacement(cols, d)]
+    return df.withColumns({"*".join(t): reduce(mul, [F.col(c).cast("double") for c in t]) for t in terms})
+
+
 def features_array(cols: list[str], name: str = "features") -> Column:
     """Pack columns into one ``array<double>`` (after pruning, so scans stay narrow)."""
     return F.array(*[F.col(c).cast("double") for c in cols]).alias(name)

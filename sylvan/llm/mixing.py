@@ -22,8 +22,8 @@ ROUNDING_STEPS = 65_536
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size in words; a null text has none."""
-    return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    """doc_id, source, a number that stands for the text, and size in words; a null text has none."""
+    return docs.select("doc_id", "source", F.xxhash64("text").alias("text_no"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
 def source_targets(sizes: DataFrame, cap: float, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -93,12 +93,12 @@ def round_rates(rated: DataFrame) -> DataFrame:
     """Whole copies whose words add up to each source's target.
 
     Every document gets the whole part of its rate. The rest of the target goes, one copy each,
-    to the documents whose number drawn from the doc_id is smallest next to the fraction of
+    to the documents whose number drawn from doc_id and text is smallest next to the fraction of
     their rate, up to the place where the words meet the target best.
     """
     whole = F.floor("rate")
     part = F.col("rate") - whole
-    draw = (F.xxhash64("doc_id") % 1_000_003 + 1_000_003) % 1_000_003 / 1_000_003.0
+    draw = (F.xxhash64("doc_id", "text_no") % 1_000_003 + 1_000_003) % 1_000_003 / 1_000_003.0
     queue = F.when((part > 0) & (F.col("size") > 0), F.floor(ROUNDING_STEPS * draw / (draw + part)).cast("int"))
     queued = rated.withColumns({"whole": whole, "place": queue})
     held = queued.groupBy("source_no").agg(F.sum(F.col("whole") * F.col("size")).alias("held"))
@@ -119,41 +119,47 @@ def close_gaps(mixed: DataFrame, cap: float) -> DataFrame:
     possible = (F.col("size") > 0) & F.when(F.col("gap") > 0, F.col("copies") + 1 <= cap).otherwise(F.col("copies") >= 1)
     best = (mixed.join(gaps, "source_no").withColumn("missed", F.abs(F.abs("gap") - F.col("size")))
             .where(possible & (F.col("missed") < F.abs("gap")))
-            .groupBy("source_no").agg(F.min(F.struct("missed", "doc_id", change.alias("change"))).alias("best"))
-            .select("source_no", F.col("best.doc_id").alias("changed_id"), F.col("best.change").alias("change")))
+            .groupBy("source_no").agg(F.min(F.struct("missed", "doc_id", "text_no", change.alias("change"))).alias("best"))
+            .select("source_no", F.col("best.doc_id").alias("changed_id"), F.col("best.text_no").alias("changed_text"), F.col("best.change").alias("change")))
+    changed = F.col("doc_id").eqNullSafe(F.col("changed_id")) & (F.col("text_no") == F.col("changed_text"))
     return mixed.join(best, "source_no", "left").withColumn(
-        "copies", F.col("copies") + F.when(F.col("doc_id").eqNullSafe(F.col("changed_id")) & F.col("change").isNotNull(), F.col("change")).otherwise(0)
-    ).drop("changed_id", "change")
+        "copies", F.col("copies") + F.when(changed, F.col("change")).otherwise(0)).drop("changed_id", "changed_text", "change")
+
+
+def mixed_texts(docs: DataFrame, cap: int, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """The columns of ``mix_documents`` up to ``copies``, and ``text_no``."""
+    sizes = written(document_sizes(docs), "document-sizes")
+    targets = written(source_targets(sizes, float(cap), weights), "source-targets")
+    sizes = sizes.join(targets.withColumnRenamed("source", "_source"), sizes["source"].eqNullSafe(F.col("_source"))).drop("_source")
+    tilts = solve_tilts(sizes, targets, float(cap))
+    rates = (F.when(F.col("size") == 0, 1.0).when(F.col("full"), float(cap))
+             .otherwise(rate(F.col("tilt") * F.col("size") / F.col("unit"), float(cap))))
+    rated = sizes.join(tilts, "source_no", "left").withColumn("rate", F.coalesce(rates, F.lit(0.0))).drop("tilt", "unit", "full")
+    return close_gaps(written(round_rates(rated), "rounded-rates"), float(cap))
 
 
 def mix_documents(docs: DataFrame, cap: int = 3, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """How many copies of each document bring every source to its share of the words.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are ignored. Texts without
-    words are taken once and count nothing. Rows that repeat a doc_id are treated alike. No
+    words are taken once and count nothing. Rows that repeat a doc_id and its text are treated alike. No
     document is taken more than ``cap`` times. Results depend on the rows alone, not on their
     order or partitions. An empty table gives no rows.
 
     Columns: doc_id, source, size, source_size, target, rate, copies, taken.
     """
-    sizes = written(document_sizes(docs), "document-sizes")
-    targets = written(source_targets(sizes, float(cap), weights), "source-targets")
-    sizes = sizes.join(targets.withColumnRenamed("source", "_source"), sizes["source"].eqNullSafe(F.col("_source"))).drop("_source")
-    tilts = solve_tilts(sizes, targets, float(cap))
-    rates = (F.when(F.col("size") == 0, 1.0).when(F.col("full"), float(cap))
-             .otherwise(rate(F.col("tilt") * F.col("size") / F.col("unit"), float(cap))))
-    rated = sizes.join(tilts, "source_no", "left").withColumn("rate", F.coalesce(rates, F.lit(0.0))).drop("tilt", "unit", "full")
-    rounded = written(round_rates(rated), "rounded-rates")
-    mixed = close_gaps(rounded, float(cap))
+    mixed = mixed_texts(docs, cap, weights)
     return mixed.select("doc_id", "source", "size", "source_size", "target", "rate", F.col("copies").cast("int").alias("copies"),
                         (F.col("copies") * F.col("size")).cast("long").alias("taken"))
 
 
 def repeated_by_mix(docs: DataFrame, cap: int = 3) -> DataFrame:
     """``docs`` with each row as many times as the mix takes it, all columns as they were."""
-    copies = (mix_documents(docs, cap).groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.min("copies").alias("_copies"))
-              .where("_copies > 0"))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mixed_id"]))
+    # Rows that agree in all three are taken equally often.
+    copies = (mixed_texts(docs, cap).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_no").alias("_text_no"))
+              .agg(F.min("copies").cast("int").alias("_copies")).where("_copies > 0"))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"])
+                      & (F.xxhash64(docs["text"]) == copies["_text_no"]))
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
             .select([docs[c] for c in docs.columns]))
 

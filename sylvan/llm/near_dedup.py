@@ -296,10 +296,29 @@ def near_copy_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` that tells its documents apart, and the given one as ``_given_id``.
+
+    Rows are one document if both their ids and their texts are equal. The new ids follow the
+    order of the given ones, with null last.
+    """
+    marked = docs.withColumns({"_given_id": F.col("doc_id"), "_sha": F.sha2(F.coalesce("text", F.lit("")), 256)})
+    numbers = marked.select(F.col("_given_id").alias("_id"), F.col("_sha").alias("_text")).distinct()
+    numbers = written(numbers.orderBy(F.col("_id").asc_nulls_last(), "_text").withColumn("_number", F.monotonically_increasing_id()), "document-numbers")
+    numbered = marked.join(numbers, F.col("_given_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_text")))
+    return written(numbered.withColumn("doc_id", F.col("_number")).drop("_id", "_text", "_sha", "_number"), "numbered-documents")
+
+
 def without_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``docs`` with one document of each group of near copies, all columns as they were."""
-    groups = written(near_copy_groups(docs, percent), "near-copy-groups")
-    return rows_with_ids(docs, groups.where("not kept"), "left_anti")
+    """``docs`` with one document of each group of near copies, all columns as they were.
+
+    Different texts are different documents, also where they share a doc_id or have none.
+    """
+    shared = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    own = docs if shared.isEmpty() else with_own_ids(docs)
+    groups = written(near_copy_groups(own, percent), "near-copy-groups")
+    left = rows_with_ids(own, groups.where("not kept"), "left_anti")
+    return left if own is docs else left.withColumn("doc_id", F.col("_given_id")).select(docs.columns)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

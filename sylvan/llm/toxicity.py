@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.llm.tables import in_training_part, read_table, rows_with_ids
+from sylvan.llm.tables import in_training_part, read_table
 from sylvan.llm.words import column_bytes, in_blocks, remembered
 
 #: Labelled documents that the model learns from, at most: toxic ones and others.
@@ -221,6 +221,22 @@ def spans_of(text: bytes, toxic: np.ndarray) -> list[dict]:
     return spans
 
 
+def score_texts(texts: list[bytes | None], model: ToxicityModel, known: dict[bytes, float]) -> tuple[list[float], list[list[dict]]]:
+    """Score and toxic spans of each text; ``known`` remembers the model's weights of words."""
+    scores, spans = [], []
+    for block in in_blocks(texts, 2 << 20):
+        split = [(texts[i] or b"").lower().split() for i in block]
+        lengths = np.array([len(s) for s in split], np.int64)
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        known.update((w, model.word_weight(w)) for w in set().union(*split).difference(known))
+        weights = np.fromiter((known[w] for s in split for w in s), float, int(lengths.sum()))
+        toxic = model.words(weights, lengths)
+        scores += model.scores(toxic, lengths).tolist()
+        spans += [spans_of(texts[i] or b"", own) for i, own in zip(block, np.split(toxic, np.cumsum(lengths)[:-1]))]
+    return scores, spans
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.3) -> DataFrame:
     """doc_id, score (0 to 1), predicted (1 from ``limit`` on) and the toxic spans of every whole text.
 
@@ -233,17 +249,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.3) ->
         known: dict[bytes, float] = remembered(f"toxicity {run}", dict)
         span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            texts, scores, spans = column_bytes(batch, "text"), [], []
-            for block in in_blocks(texts, 2 << 20):
-                split = [(texts[i] or b"").lower().split() for i in block]
-                lengths = np.array([len(s) for s in split], np.int64)
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                known.update((w, model.word_weight(w)) for w in set().union(*split).difference(known))
-                weights = np.fromiter((known[w] for s in split for w in s), float, int(lengths.sum()))
-                toxic = model.words(weights, lengths)
-                scores += model.scores(toxic, lengths).tolist()
-                spans += [spans_of(texts[i] or b"", own) for i, own in zip(block, np.split(toxic, np.cumsum(lengths)[:-1]))]
+            scores, spans = score_texts(column_bytes(batch, "text"), model, known)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(spans, span_type)],
                                              names=["doc_id", "score", "spans"])
 
@@ -255,10 +261,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.3) ->
 def without_toxic_texts(docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
     """``docs`` without the texts that the model finds toxic, all columns as they were.
 
-    A doc_id that several rows repeat goes if one of its texts is toxic.
+    Each row is judged by its own text, whatever its doc_id.
     """
     model = learn_toxicity(docs.where(in_training_part()), labels)
-    return rows_with_ids(docs, score_toxicity(docs, model, limit).where("predicted = 1"), "left_anti")
+    run = uuid.uuid4().hex
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, float] = remembered(f"toxicity {run}", dict)
+        for batch in batches:
+            scores, _ = score_texts(column_bytes(batch, "text"), model, known)
+            yield batch.filter(pa.array([s < limit for s in scores], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

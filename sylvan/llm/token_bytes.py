@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 import os
 import string
+import unicodedata
 from collections.abc import Iterable
 
 import numpy as np
@@ -32,6 +33,14 @@ def packed(ids: list[int]) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
 
 
+def is_one_pre_token(word: str) -> bool:
+    """True if ``word`` is all letters, also after the vocabulary has normalised it.
+
+    Some letters come apart into a letter and a mark, and the mark joins the signs after it.
+    """
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordTokenizer:
     """Encodes texts to packed ids, remembering the ids of words."""
 
@@ -58,7 +67,7 @@ class WordTokenizer:
         texts = list(map(bytes.decode, words))
         # Signs after a word are one pre-token of their own.
         stems = [t.rstrip(string.punctuation) for t in texts]
-        letters = list(map(str.isalpha, stems))
+        letters = list(map(is_one_pre_token, stems))
         plain = list(set(itertools.compress(stems, letters)))
         ids_of = dict(zip(plain, self._letters(plain)))
         tails = {t[len(s):] for t, s in zip(texts, stems)}

@@ -189,8 +189,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a fixed-size sample of labelled documents, drawn by a hash of the doc_id.
 
     ``labels`` needs ``doc_id`` and ``toxic`` (0 or 1; null rows are left out). At most
-    ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` other documents are read to the driver.
+    ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` other documents are read to the driver. Labels of
+    held-out documents are never read.
     """
+    labels = labels.where(in_training_part())
+
     def drawn(value: int, most: int) -> DataFrame:
         return (labels.where(F.col("toxic") == value).where("doc_id is not null").select("doc_id", "toxic")
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
@@ -261,7 +264,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.3) ->
 def without_toxic_texts(docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
     """``docs`` without the texts that the model finds toxic, all columns as they were.
 
-    Each row is judged by its own text, whatever its doc_id.
+    Each row is judged by its own text, whatever its doc_id. Null and empty texts stay.
     """
     model = learn_toxicity(docs.where(in_training_part()), labels)
     run = uuid.uuid4().hex

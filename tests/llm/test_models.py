@@ -7,8 +7,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sylvan.llm import language, toxicity
+from sylvan.llm.tables import in_training_part
 
 
 def test_languages_of_held_out_documents(spark, sf01):
@@ -49,6 +51,13 @@ def test_toxicity_of_held_out_documents(spark, sf01):
     assert {"idiot", "stupid", "moron", "loser", "scum", "clown", "worthless", "trash", "pathetic", "disgusting"} <= found
 
 
+def test_labels_of_held_out_documents_change_nothing(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    turned = labels.withColumn("toxic", F.when(in_training_part(), F.col("toxic")).otherwise(1 - F.col("toxic")))
+    first, second = toxicity.learn_toxicity(docs, labels), toxicity.learn_toxicity(docs, turned)
+    assert np.array_equal(first.weights, second.weights) and np.array_equal(first.scale, second.scale)
+
+
 def test_marginals_equal_enumeration():
     draw = np.random.default_rng(2)
     odds, moves = np.exp(draw.normal(size=(1, 6))), np.exp(draw.normal(size=(2, 2)))

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from sylvan.llm import packing, token_counts, token_files
-from sylvan.llm.token_bytes import WORD_VOCABULARY, vocabulary_path
+from sylvan.llm.token_bytes import WORD_VOCABULARY, WordTokenizer, vocabulary_path
 from sylvan.session import scratch_dir
 
 
@@ -23,6 +23,13 @@ def as_bytes(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def test_every_letter_before_signs():
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    texts = [" ".join(f"a{c}, {c}!" for c in letters[k:k + 200]) for k in range(0, len(letters), 200)]
+    tokenizer = WordTokenizer(vocabulary_path(WORD_VOCABULARY))
+    assert tokenizer.encode([t.encode() for t in texts]) == list(map(as_bytes, library_ids(WORD_VOCABULARY, texts)))
+
+
 @pytest.fixture(scope="module", params=["table", "odd"])
 def docs(request, spark, sf001, odd_documents):
     return odd_documents if request.param == "odd" else spark.read.parquet(f"{sf001}/documents.parquet")

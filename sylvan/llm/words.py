@@ -61,6 +61,11 @@ def window_numbers(numbers: np.ndarray, width: int) -> np.ndarray:
     return mixed(out)
 
 
+def indexes(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start, as many as its size says."""
+    return np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
     """A string column as UTF-8 bytes."""
     return batch.column(name).cast(pa.binary()).to_pylist()

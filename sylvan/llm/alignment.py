@@ -12,6 +12,7 @@ bracketing, so a tree of small joins puts a text together.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import json
@@ -35,14 +36,15 @@ from sylvan.llm.words import in_blocks, indexes, remembered
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: A word with the white space before it. New ones start at a space or newline after other signs.
 UNITS = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-#: Words whose alignment a worker remembers before it starts anew (about 500 bytes each).
-REMEMBERED_WORDS = 200_000
+#: Words whose alignment a worker remembers before it starts anew (about 400 bytes each).
+REMEMBERED_WORDS = 300_000
+WORDS_AT_ONCE = 32
 #: Characters from which on a text is aligned in ranges of this size.
 RANGE_CHARS = 100_000
 #: Neighbouring ranges that one task joins.
 FAN_IN = 16
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
-NONE = np.empty(0, np.int64)
+NONE, ONE = np.empty(0, np.int64), np.zeros(1, np.int64)
 
 
 @dataclass
@@ -55,14 +57,42 @@ class Links:
     links: np.ndarray = field(default_factory=lambda: NONE)
 
 
-def linked(a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndarray, owner: np.ndarray, owners: int) -> list[Links]:
+class LinkTable:
+    """The links of many owners, such as words, in arrays behind each other."""
+
+    def __init__(self, texts: list[str], counts: np.ndarray, sizes: np.ndarray, pairs: np.ndarray, links: np.ndarray):
+        self.texts, self.counts, self.sizes, self.pairs, self.links = texts, counts, sizes, pairs, links
+        self.starts = np.cumsum(sizes) - sizes
+
+    @classmethod
+    def empty(cls) -> LinkTable:
+        return cls([], np.empty((0, 4), np.int64), NONE, NONE, NONE)
+
+    def with_more(self, more: LinkTable) -> LinkTable:
+        return LinkTable(self.texts + more.texts, *(np.concatenate([getattr(t, k) for t in (self, more)]) for k in ("counts", "sizes", "pairs", "links")))
+
+    def together(self, owners: np.ndarray) -> Links:
+        """The links of a text made of these owners, one after another."""
+        owner, times = np.unique(owners, return_counts=True)
+        sizes = self.sizes[owner]
+        own = indexes(self.starts[owner], sizes)
+        pairs, links = self.pairs[own], self.links[own] * np.repeat(times, sizes)
+        order = np.argsort(pairs)
+        pairs, links = pairs[order], links[order]
+        first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]][:len(pairs)])
+        return Links("".join(map(self.texts.__getitem__, owners.tolist())), times @ self.counts[owner],
+                     pairs[first], np.add.reduceat(links, first) if len(first) else links)
+
+
+def linked(a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndarray, owner: np.ndarray, owners: int) -> LinkTable:
     """The links of each owner's groups. Every group holds tokens of both; ``owner`` ascends over groups."""
     side = np.concatenate([2 * a_group, 2 * b_group + 1])
     order = np.argsort(side, kind="stable")
     side, ids = side[order], np.concatenate([a, b])[order]
     sign = np.where(np.r_[side[1:] != side[:-1], np.ones(min(len(side), 1), bool)], 1 + side % 2, 0)
-    parts = list(map("".join, zip(map(str, ids.tolist()), map(",|;".__getitem__, sign.tolist()))))
-    cuts = np.searchsorted(owner[side // 2], np.arange(owners + 1))
+    parts = list(map(signed_ids(int(ids.max(initial=0)).bit_length()).__getitem__, (3 * ids + sign).tolist()))
+    cuts = np.searchsorted(owner[side // 2], np.arange(owners + 1)).tolist()
+    texts = ["".join(parts[i:j]) for i, j in zip(cuts, cuts[1:])]
 
     a_keys, a_times = np.unique(a_group << 32 | a, return_counts=True)
     b_keys, b_times = np.unique(b_group << 32 | b, return_counts=True)
@@ -72,12 +102,16 @@ def linked(a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndarra
     right = indexes((np.cumsum(per_group) - per_group)[a_keys >> 32], width)
     low = (1 << 32) - 1
     pairs, links = (a_keys[left] & low) << 32 | b_keys[right] & low, a_times[left] * b_times[right]
-    pair_owner = owner[a_keys[left] >> 32]
-    pair_cuts = np.searchsorted(pair_owner, np.arange(owners + 1))
+    cuts = np.searchsorted(owner[a_keys[left] >> 32], np.arange(owners + 1))
     counts = np.column_stack([np.bincount(owner[a_group], minlength=owners), np.bincount(owner[b_group], minlength=owners), np.bincount(owner, minlength=owners),
-                              np.diff(np.r_[0, np.cumsum(links)][pair_cuts])]).astype(np.int64)
-    return [Links("".join(parts[cuts[i]:cuts[i + 1]]), counts[i], pairs[pair_cuts[i]:pair_cuts[i + 1]], links[pair_cuts[i]:pair_cuts[i + 1]])
-            for i in range(owners)]
+                              np.diff(np.r_[0, np.cumsum(links)][cuts])]).astype(np.int64)
+    return LinkTable(texts, counts, np.diff(cuts), pairs, links)
+
+
+@functools.cache
+def signed_ids(bits: int) -> list[str]:
+    """Each id of up to so many bits with a comma, a bar and a semicolon behind it."""
+    return [f"{i}{sign}" for i in range(1 << bits) for sign in ",|;"]
 
 
 @dataclass
@@ -101,7 +135,7 @@ class Fragment:
         if not following.closed:
             return Fragment(self.head, True, both(self.tail, following.head)), None
         a, b = both(self.tail, following.head)
-        between = linked(a, 0 * a, b, 0 * b, np.zeros(1, np.int64), 1)[0] if len(a) else None
+        between = linked(a, 0 * a, b, 0 * b, ONE, 1).together(ONE) if len(a) else None
         return Fragment(self.head, True, following.tail), between
 
 
@@ -118,77 +152,69 @@ class Aligner:
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(value[c] for c in token)
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        self.space = self.b.piece_to_id("▁")
         names = self.b.id_to_piece(list(range(self.b.get_piece_size())))
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         if any(re.search(r"\S[ \n]| \n", p.decode("utf-8", "replace")) for p in self.b_bytes):
             raise ValueError(f"{piece_path} has pieces that go on after a space, so words can't be aligned alone")
         self.a_sizes, self.b_sizes = (np.array(list(map(len, x)), np.int64) for x in (self.a_bytes, self.b_bytes))
-        self.known: dict[str, Links | None] = {}
-
-    def _tokens(self, units: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
-        # The vocabulary puts a space first. Before a newline it is a token of its own.
-        b = self.b.encode([u[u[0] == " ":] for u in units], num_threads=1)
-        return a, [x[u[0] != " ":] or [self.space] for u, x in zip(units, b)]
-
-    def _is_whole(self, unit: str, a: list[int], b: list[int]) -> bool:
-        """True if the tokens of both, put together, give the bytes of ``unit``."""
-        return b"".join(map(self.a_bytes.__getitem__, a)) == unit.encode() == b"".join(map(self.b_bytes.__getitem__, b))
-
-    def learn(self, units: list[str]) -> None:
-        """Align words that aren't known yet; None stands for those whose bytes change."""
-        a, b = self._tokens(units)
-        whole = list(map(self._is_whole, units, a, b))
-        self.known.update((u, None) for u, fine in zip(units, whole) if not fine)
-        units, a, b = (list(itertools.compress(x, whole)) for x in (units, a, b))
-        if not units:
+        self.known: dict[str, int] = {}  # each word's place in the table, -1 if its bytes change
+        self.table = LinkTable.empty()
+
+    def tokens(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]] | None:
+        """Ids and byte ends of both vocabularies for neighbouring words; None if bytes change."""
+        # Both are fastest on texts of some length. The letter in front makes each go on from a word, as words do.
+        texts = [" a" + "".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        out = []
+        for lists, tokens, sizes in (([self.a.encode_batch_fast([t], add_special_tokens=False)[0].ids for t in texts], self.a_bytes, self.a_sizes),
+                                     (self.b.encode([t[1:] for t in texts], num_threads=1), self.b_bytes, self.b_sizes)):
+            if b"".join(map(tokens.__getitem__, itertools.chain.from_iterable(lists))) != "".join(texts).encode():
+                return None
+            ids = np.fromiter(itertools.chain.from_iterable(x[1:] for x in lists), np.int64)
+            out.append((ids, np.cumsum(sizes[ids])))
+        return out
+
+    def learn(self, words: list[str]) -> None:
+        """Align words that aren't known yet, as one text. White space at their end must not meet the next word."""
+        if len(words) > 1 and (ending := [w for w in words if w[-1].isspace()]):
+            for w in ending:
+                self.learn([w])
+            words = [w for w in words if not w[-1].isspace()]
+        if not words:
+            return
+        if not (both := self.tokens(words)):
+            if len(words) == 1:
+                self.known[words[0]] = -1
+            else:  # look for the words that change in ever smaller parts
+                self.learn(words[:len(words) // 2])
+                self.learn(words[len(words) // 2:])
             return
-        a_ids, b_ids = (np.fromiter(itertools.chain.from_iterable(x), np.int64) for x in (a, b))
-        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        (a, a_ends), (b, b_ends) = both
         ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        owner = np.searchsorted(a_ends[np.cumsum(list(map(len, a))) - 1], ends)
-        self.known.update(zip(units, linked(a_ids, np.searchsorted(ends, a_ends), b_ids, np.searchsorted(ends, b_ends), owner, len(units))))
+        owner = np.searchsorted(np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))), ends)
+        self.known.update(zip(words, range(len(self.table.texts), len(self.table.texts) + len(words))))
+        self.table = self.table.with_more(linked(a, np.searchsorted(ends, a_ends), b, np.searchsorted(ends, b_ends), owner, len(words)))
 
     def align(self, texts: list[str | None]) -> Iterator[Links | None]:
         """The links of each whole text; None without text or if a vocabulary changes its bytes."""
         for block in in_blocks(texts, 1 << 20):
             split = [UNITS.findall(f" {texts[i]}") if texts[i] else [] for i in block]
             if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            place = {u: i for i, u in enumerate(set().union(*split))}
-            if fresh := [u for u in place if u not in self.known]:
+                self.known, self.table = {}, LinkTable.empty()
+            if fresh := list(set().union(*split).difference(self.known)):
                 self.learn(fresh)
-            found = list(map(self.known.__getitem__, place))
-            held = [x or Links() for x in found]
-            whole = np.array([x is not None for x in found], bool)
-            sizes = np.array([len(x.pairs) for x in held], np.int64)
-            starts = np.cumsum(sizes) - sizes
-            pairs, links = (np.concatenate([getattr(x, k) for x in held] or [NONE]) for k in ("pairs", "links"))
-            counts, strings = np.array([x.counts for x in held]), [x.text for x in held]
             for units in split:
-                at = np.fromiter(map(place.__getitem__, units), np.int64, len(units))
-                if not units or not whole[at].all():
-                    yield None
-                    continue
-                unit, times = np.unique(at, return_counts=True)
-                own = indexes(starts[unit], sizes[unit])
-                yield Links("".join(map(strings.__getitem__, at.tolist())), times @ counts[unit],
-                            *summed(pairs[own], links[own] * np.repeat(times, sizes[unit])))
+                places = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+                yield self.table.together(places) if len(places) and places.min() >= 0 else None
 
     def fragment(self, window: str, start: int, end: int) -> tuple[Fragment, Links] | None:
         """Align the tokens that end in bytes (start, end] of a window of whole words.
 
         A window that is to be closed on its left has start 0. None if a vocabulary changes its bytes.
         """
-        units = UNITS.findall(window)
-        a, b = self._tokens(units)
-        if not all(map(self._is_whole, units, a, b)):
+        both = self.tokens(UNITS.findall(window))
+        if both is None:
             return None
-        ids = [np.fromiter(itertools.chain.from_iterable(x), np.int64) for x in (a, b)]
-        ends = [np.cumsum(size[i]) for size, i in zip((self.a_sizes, self.b_sizes), ids)]
-        own = [(e > start) & (e <= end) for e in ends]
-        ids, ends = [i[o] for i, o in zip(ids, own)], [e[o] for e, o in zip(ends, own)]
+        ids, ends = zip(*((i[own], e[own]) for i, e in both for own in [(e > start) & (e <= end)]))
         common = np.intersect1d(*ends, assume_unique=True)
         if start == 0:
             common = np.r_[0, common]
@@ -199,13 +225,7 @@ class Aligner:
         inner = [(e > common[0]) & (e <= common[-1]) for e in ends]
         (a, b), (a_group, b_group) = (i[k] for i, k in zip(ids, inner)), (np.searchsorted(common[1:], e[k]) for e, k in zip(ends, inner))
         groups = len(common) - 1
-        return Fragment(head, True, tail), linked(a, a_group, b, b_group, np.zeros(groups, np.int64), 1)[0] if groups else Links()
-
-
-def summed(pairs: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each different pair with the sum of its links."""
-    different, place = np.unique(pairs, return_inverse=True)
-    return different, np.bincount(place, links, len(different)).astype(np.int64)
+        return Fragment(head, True, tail), linked(a, a_group, b, b_group, np.zeros(groups, np.int64), 1).together(ONE) if groups else Links()
 
 
 def aligner(byte_path: str, piece_path: str) -> Aligner:

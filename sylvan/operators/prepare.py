@@ -40,22 +40,9 @@ def collapse_one_hot(cols: list[str]) -> Column:
                   .cast("int"))
 
 
-def encode_factor(df: DataFrame, col: str, code_col: str | None = None,
-                  max_levels: int = 100_000) -> tuple[DataFrame, DataFrame]:
-    """Give each distinct value a 0-based code in sorted order.
-
-    Returns ``(df with code column, level table)``. The level table is collected only
-    after its size is checked, and is joined back by broadcast.
-    """
-    code_col = code_col or f"{col}_code"
-    levels = df.select(col).where(F.col(col).isNotNull()).distinct()
-    n_levels = levels.count()
-    if n_levels > max_levels:
-        raise ValueError(f"{col} has {n_levels} levels, more than {max_levels}")
-    values = sorted(r[0] for r in levels.collect())
-    table = df.sparkSession.createDataFrame(
-        [(v, i) for i, v in enumerate(values)], schema=f"{col} {df.schema[col].dataType.simpleString()}, {code_col} int")
-    return df.join(F.broadcast(table), col, "left"), table
+def factor_levels(df: DataFrame, col: str) -> list:
+    """The distinct values of a category in ascending order, nulls left out."""
+    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
 @dataclass

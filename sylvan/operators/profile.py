@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,43 +106,65 @@ def boxplot_stats(long_df: DataFrame, by: list[str], value: str = "value") -> Da
     return out.join(cnt, by)
 
 
+PRODUCTS = ["n", "sum_a", "sum_b", "square_a", "square_b", "product"]
+
+
+def cross_products(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Counts, sums, squares and products of every pair of columns, in one pass over the rows.
+
+    One row per ordered pair of column positions ``pos_a, pos_b`` (from 0), over the rows where both
+    are known. Values are taken less the column's smallest one, which keeps sums precise and makes
+    those of a constant column exactly zero. Tasks multiply whole batches; only their sums are shuffled.
+    """
+    lows = df.agg(*[F.min(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([0.0 if v is None else v for v in lows])
+
+    def run(batches):
+        total = np.zeros((len(PRODUCTS), len(cols), len(cols)))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float) - shift
+            known = ~np.isnan(x)
+            x, known = np.where(known, x, 0.0), known.astype(float)
+            half = [known.T @ known, x.T @ known, (x * x).T @ known]
+            total += np.stack([half[0], half[1], half[1].T, half[2], half[2].T, x.T @ x])
+        a, b = np.indices(total.shape[1:])
+        yield pd.DataFrame({"pos_a": a.ravel(), "pos_b": b.ravel(), **{k: v.ravel() for k, v in zip(PRODUCTS, total)}})
+
+    schema = "pos_a int, pos_b int, " + ", ".join(f"{c} double" for c in PRODUCTS)
+    return (df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).mapInPandas(run, schema)
+            .groupBy("pos_a", "pos_b").agg(*[F.sum(c).alias(c) for c in PRODUCTS]))
+
+
 def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r for every unordered pair of columns, in one aggregation.
+    """Pearson r for every unordered pair of columns, from one pass of cross products.
 
-    Returns ``feature_a, feature_b, pos_a, pos_b, n, r`` with ``pos_a < pos_b`` (the
-    column positions) and ``n`` the rows used. ``r`` is null if one column is constant.
+    Returns ``feature_a, feature_b, pos_a, pos_b, n, r`` with ``pos_a < pos_b`` (the column
+    positions, from 1) and ``n`` the rows used. ``r`` is null if one column is constant or no row
+    has both.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    pairs = []
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            both = F.col(cols[i]).isNotNull() & F.col(cols[j]).isNotNull()
-            a, b = F.when(both, F.col(cols[i])), F.when(both, F.col(cols[j]))
-            r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-            aggs.append(F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias(f"r_{i}_{j}"))
-            pairs.append((i, j))
-    row = df.agg(*aggs)
-    structs = [F.struct(F.lit(cols[i]).alias("feature_a"), F.lit(cols[j]).alias("feature_b"),
-                        F.lit(i + 1).alias("pos_a"), F.lit(j + 1).alias("pos_b"),
-                        F.col("_n").alias("n"),
-                        F.col(f"r_{i}_{j}").alias("r"))
-               for i, j in pairs]
-    return row.select(F.inline(F.array(*structs)))
+    n, names = F.col("n"), F.array(*[F.lit(c) for c in cols])
+    spread_a, spread_b = (n * F.col(f"square_{x}") - F.col(f"sum_{x}") ** 2 for x in "ab")
+    r = F.try_divide(n * F.col("product") - F.col("sum_a") * F.col("sum_b"), F.sqrt(spread_a) * F.sqrt(spread_b))
+    return cross_products(df, cols).where("pos_a < pos_b").select(
+        names[F.col("pos_a")].alias("feature_a"), names[F.col("pos_b")].alias("feature_b"),
+        (F.col("pos_a") + 1).alias("pos_a"), (F.col("pos_b") + 1).alias("pos_b"), n.cast("long").alias("n"),
+        F.when((spread_a > 0) & (spread_b > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str], z: float = 1.959964) -> DataFrame:
     """Both orders of every pair: ``feature_a, feature_b, n, r, lower, upper``.
 
-    The interval is Fisher's: ``tanh(atanh(r) -/+ z / sqrt(n - 3))``.
+    The interval is Fisher's: ``tanh(atanh(r) -/+ z / sqrt(n - 3))``, null with up to three rows.
     """
     pairs = pairwise_correlation(df, cols)
     both = pairs.select("feature_a", "feature_b", "n", "r").unionByName(
         pairs.select(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"),
                      "n", "r"))
-    half = F.lit(z) / F.sqrt(F.col("n") - 3)
+    half = F.when(F.col("n") > 3, F.try_divide(F.lit(z), F.sqrt(F.col("n") - 3)))
     fz = F.atanh(F.col("r"))
+    exact = F.when(F.abs("r") == 1, F.col("r"))
     return both.select("feature_a", "feature_b", F.col("n").cast("long"), "r",
-                       F.tanh(fz - half).alias("lower"), F.tanh(fz + half).alias("upper"))
+                       F.coalesce(exact, F.tanh(fz - half)).alias("lower"), F.coalesce(exact, F.tanh(fz + half)).alias("upper"))
 
 
 def drop_correlated(df: DataFrame, cols: list[str], cutoff: float = 0.9) -> DataFrame:

@@ -147,11 +147,15 @@ def cover_best_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forest
 
-def forest(spark, data_dir, n_trees: int = 200):
-    """The split plots, their classes and the forest fitted to the training part."""
+def forest(spark, data_dir, n_trees: int = 200, weights: dict[int, float] | None = None):
+    """The split plots, their classes and the forest fitted to the training part.
+
+    ``weights`` says how much plots of each cover type count.
+    """
     split, classes = coded(plots.split_plots(spark, data_dir))
     train = split.where(F.col("part") == "train")
-    return split, classes, trees.fit_forest(train, PREDICTORS, "code", "plot_id", n_trees=n_trees, seed=SEED)
+    by_code = {i: weights[c] for i, c in enumerate(classes)} if weights else None
+    return split, classes, trees.fit_forest(train, PREDICTORS, "code", "plot_id", n_trees=n_trees, seed=SEED, class_weights=by_code)
 
 
 def _test_predictions(split, classes, f):
@@ -166,17 +170,19 @@ def cover_forest_holdout(spark: SparkSession, data_dir: str, write: bool = True)
     pred = _test_predictions(split, classes, f)
     if write:
         path = output_dir(spark, "cover_forest")
-        rows = []
-        for t, tree in enumerate(f.trees):
-            for i in range(tree.n_nodes):
-                rows.append((t, i, int(tree.feature[i]), float(tree.threshold[i]), int(tree.left[i]),
-                             int(tree.right[i]), [float(v) for v in tree.counts[i]]))
-        local_frame(spark, rows, "tree int, node int, feature int, threshold double, left int, right int, "
-                                 "counts array<double>").write.mode("overwrite").parquet(path + "/model")
+        trees.save_trees(spark, f.trees, path + "/model")
         pred = write_table(pred.select("plot_id", "cover_type", "predicted"), path + "/test_predictions")
     return metrics.class_error(pred, "cover_type", "predicted")
 
 
+def cover_forest_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class test error of a forest in which every cover type has an equal say."""
+    weights = plots.cover_class_weights(spark, data_dir).select("cover_type", "weight").persist()
+    split, classes, f = forest(spark, data_dir, weights={r["cover_type"]: r["weight"] for r in weights.collect()})
+    errors = metrics.class_error(_test_predictions(split, classes, f), "cover_type", "predicted")
+    return errors.join(weights.withColumnRenamed("cover_type", "actual"), "actual").select("actual", "weight", "n", "errors", "class_error")
+
+
 def cover_forest_oob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-bag class error: each training plot voted on by the trees that did not see it."""
     split, classes, f = forest(spark, data_dir)
@@ -207,10 +213,11 @@ def cover_forest_oob(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cover_importance(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Predictors ranked by mean Gini decrease in the forest; the top ten are selected."""
+    """Predictors ranked by their share of the forest's mean Gini decrease; the top ten are selected."""
     _, _, f = forest(spark, data_dir)
+    total = f.importance.sum() or 1.0
     order = sorted(range(len(PREDICTORS)), key=lambda j: (-f.importance[j], PREDICTORS[j]))
-    rows = [(PREDICTORS[j], float(f.importance[j]), r + 1, r < top) for r, j in enumerate(order)]
+    rows = [(PREDICTORS[j], float(f.importance[j] / total), r + 1, r < top) for r, j in enumerate(order)]
     return local_frame(spark, rows, "feature string, importance double, rank int, selected boolean")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.functions.keys import row_key
-from sylvan.operators import profile, sampling
+from sylvan.operators import linear, profile, sampling
 from sylvan.operators.prepare import all_present, collapse_one_hot, dedupe
 from sylvan.session import output_dir
 from sylvan.sources import read_table, write_table
@@ -122,6 +122,13 @@ def cover_class_weights(spark: SparkSession, data_dir: str, priors: dict | None
         .select("cover_type", F.col("n").cast("long"), "prior", "weight")
 
 
+def elevation_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each other measure and category of a plot goes with its elevation, with standard errors."""
+    factors = ["wilderness_area", "soil_type", "cover_type"]
+    rows = recode(clean_plots(read_plots(spark, data_dir))).where(all_present(factors))
+    return linear.fit_linear(rows, "elevation", [m for m in MEASURES if m != "elevation"], factors)
+
+
 def cover_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cover type cut to the size of the rarest, keeping the smallest keys."""
     clean = clean_plots(read_plots(spark, data_dir)).select("plot_id", "cover_type")

@@ -37,9 +37,9 @@ MONTH_KEYS = ["species", "month"]
 
 
 def read_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sighting files arriving in ``source_dir`` (names matching ``glob``) as a stream."""
-    reader = spark.readStream.schema(SCHEMAS["sightings"]).option("pathGlobFilter", glob)
+                max_files_per_trigger: int | None = None, table: str = "sightings") -> DataFrame:
+    """Files of a table arriving in ``source_dir`` (names matching ``glob``) as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source_dir)
@@ -117,15 +117,19 @@ def start(totals: DataFrame, table: KeyedTable, checkpoint: str, available_now:
     return writer.start()
 
 
-def _records(spark: SparkSession, data_dir: str, glob: str | None, max_files: int | None) -> DataFrame:
-    """The ``sightings`` table as a stream, be it one file or a folder of part files; with
-    ``glob``, the files of ``data_dir`` that match it."""
-    table = "sightings.parquet"
+def table_stream(spark: SparkSession, data_dir: str, table: str, glob: str | None, max_files: int | None) -> DataFrame:
+    """A table as a stream, be it one file or a folder of part files; with ``glob``, the files of
+    ``data_dir`` that match it."""
+    name = f"{table}.parquet"
     if not glob:
-        files = spark.read.schema(SCHEMAS["sightings"]).parquet(f"{data_dir}/{table}").inputFiles()
-        if len(files) != 1 or not files[0].endswith(f"/{table}"):
-            return valid_records(read_stream(spark, f"{data_dir}/{table}", "*", max_files))
-    return valid_records(read_stream(spark, data_dir, glob or table, max_files))
+        files = spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{name}").inputFiles()
+        if len(files) != 1 or not files[0].endswith(f"/{name}"):
+            return read_stream(spark, f"{data_dir}/{name}", "*", max_files, table)
+    return read_stream(spark, data_dir, glob or name, max_files, table)
+
+
+def _records(spark: SparkSession, data_dir: str, glob: str | None, max_files: int | None) -> DataFrame:
+    return valid_records(table_stream(spark, data_dir, "sightings", glob, max_files))
 
 
 def _run(spark: SparkSession, totals: DataFrame, name: str, keys: list[str], checkpoint: str | None,

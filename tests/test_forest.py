@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from sylvan.operators import trees
+from sylvan.plans import plot_models
 
 
 def test_importance_is_the_total_gini_decrease(spark):
@@ -22,3 +23,34 @@ def test_importance_is_the_total_gini_decrease(spark):
                 expected[t.feature[node]] += gini[0] - gini[1] - gini[2]
     assert f.importance == pytest.approx(expected / 3)
     assert f.importance.argmax() == 0 and f.importance.sum() > 50
+
+
+def test_root_splits_where_a_search_of_all_cuts_does():
+    draw = np.random.default_rng(6)
+    x, codes, weights = draw.integers(0, 30, (200, 4)).astype(float), draw.integers(0, 3, 200), draw.integers(0, 4, 200) * draw.choice([1.0, 2.5], 200)
+    bins, cuts = trees.binned(x, 64)
+    tree = trees.grow_tree(bins, cuts, codes, weights, 3, 4, draw)
+
+    def purity(rows):
+        held = np.bincount(codes[rows], weights[rows], 3)
+        return (held ** 2).sum() / held.sum() if held.sum() else -np.inf
+
+    best = max(purity(x[:, j] <= c) + purity(x[:, j] > c) for j in range(4) for c in cuts[j])
+    split = x[:, tree.feature[0]] <= tree.threshold[0]
+    assert purity(split) + purity(~split) == pytest.approx(best)
+    # Unpruned, every leaf holds rows of one class, unless their values are the same.
+    leaf, seen = tree.descend(x), weights > 0
+    held = np.zeros((tree.n_nodes, 3))
+    np.add.at(held, (leaf[seen], codes[seen]), weights[seen])
+    at = tree.leaves()
+    assert held[at] == pytest.approx(tree.counts[at]) and ((held[at] > 0).sum(axis=1) == 1).all()
+
+
+def test_shares_of_importance(spark, sf001):
+    got = plot_models.cover_importance(spark, sf001).toPandas()
+    assert got.importance.sum() == pytest.approx(1) and got.importance.is_monotonic_decreasing and got.selected.sum() == 10
+
+
+def test_weighted_forest_beats_one_answer(spark, sf01):
+    got = plot_models.cover_forest_class_weighted(spark, sf01).toPandas()
+    assert got["class_error"].mean() < 1 - 1 / len(got) and (got.weight > 0).all()

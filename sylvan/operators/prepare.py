@@ -123,6 +123,20 @@ def poly_expand(df: DataFrame, cols: list[str], degree: int = 2) -> DataFrame:
     return df.withColumns({"*".join(t): reduce(mul, [F.col(c).cast("double") for c in t]) for t in terms})
 
 
+def product_terms(x: Column, degree: int = 2) -> Column:
+    """All powers and cross terms of an array's entries up to ``degree``, as one array.
+
+    The same terms as ``poly_expand``, but the expression doesn't grow with their number.
+    """
+    last = F.transform(x, lambda v, i: F.struct(v.alias("v"), i.alias("i")))
+    parts = [x]
+    for _ in range(degree - 1):
+        last = F.flatten(F.transform(last, lambda t: F.transform(
+            F.slice(x, t["i"] + 1, F.size(x)), lambda u, j: F.struct((t["v"] * u).alias("v"), (t["i"] + j).alias("i")))))
+        parts.append(F.transform(last, lambda t: t["v"]))
+    return F.concat(*parts)
+
+
 def features_array(cols: list[str], name: str = "features") -> Column:
     """Pack columns into one ``array<double>`` (after pruning, so scans stay narrow)."""
     return F.array(*[F.col(c).cast("double") for c in cols]).alias(name)

@@ -7,20 +7,22 @@ is the side that gets broadcast when sightings look up their cell.
 
 from __future__ import annotations
 
-import numpy as np
+from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sylvan.operators.prepare import local_frame
-
 from sylvan.functions.grid import SIGHTING_GRID as GRID
-from sylvan.operators import profile
-from sylvan.operators.prepare import Scaler, fit_standardizer
+from sylvan.functions.keys import row_key
+from sylvan.operators import metrics, mixture, profile, sampling
+from sylvan.operators.prepare import Scaler, all_present, fit_standardizer, local_frame
 from sylvan.plans import sightings as sg
 from sylvan.sources import read_table, stack_layers
 from sylvan.sources.schemas import CLIMATE_LAYERS
 
 ENV = ["bio1", "bio12"]
+SUBSETS = "variables string, n_fit long, n_held_out long, n_cells long, auc double, rank int"
 
 
 def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,35 +212,17 @@ def niche_mixtures(spark: SparkSession, data_dir: str, species: str | None = Non
                    ks: list[int] | None = None, families: list[str] | None = None):
     """Fit every (k, family) mixture to one species' scaled environment.
 
-    Returns ``(training rows with z_bio1 / z_bio12, scaler, {cid: Mixture})``. Starts
-    come from a k-means fit per k whose initial centres are the rows with the smallest
-    keys, so the fit is reproducible.
+    Returns ``(training rows with z_bio1 / z_bio12, scaler, {cid: Mixture})``.
     """
-    from sylvan.functions.keys import row_key
-    from sylvan.operators import kmeans, mixture
-
-    ks = ks or list(range(1, 10))
-    families = families or mixture.FAMILIES
     train, _ = training_rows(spark, data_dir, species)
     sc = env_scaler(train)
     z = train.select("record_id", sc.column("bio1").alias("z_bio1"),
                      sc.column("bio12").alias("z_bio12")).persist()
-    cols = ["z_bio1", "z_bio12"]
-    n = z.count()
-    starts = kmeans.start_rows(z, "record_id", cols, lambda s, i: row_key(101, i), 1, max(ks))
-    cands = kmeans.sweep(z, cols, [k for k in ks if k <= n], starts)
-    centres = {c.k: c.centres for c in cands}
-    cov = z.agg(F.var_samp("z_bio1").alias("a"), F.var_samp("z_bio12").alias("b"),
-                F.covar_samp("z_bio1", "z_bio12").alias("c")).first()
-    data_cov = np.array([[cov["a"], cov["c"]], [cov["c"], cov["b"]]], dtype=float)
-    inits = mixture.initial_models(centres, data_cov, families)
-    fits = mixture.fit_em(z, cols, inits, n)
-    return z, sc, fits
+    return z, sc, mixture.fit_niche(z, "record_id", ["z_bio1", "z_bio12"], ks or list(range(1, 10)), families or mixture.FAMILIES)
 
 
 def gmm_criteria_sightings(spark: SparkSession, data_dir: str, species: str | None = None) -> DataFrame:
     """Log-likelihood, parameter count, AIC and BIC of each converged (k, family) mixture."""
-    from sylvan.operators import mixture
     _, _, fits = niche_mixtures(spark, data_dir, species)
     return local_frame(spark, mixture.criteria_rows(fits),
                                  "k int, family string, loglik double, n_params long, aic double, bic double")
@@ -246,7 +230,6 @@ def gmm_criteria_sightings(spark: SparkSession, data_dir: str, species: str | No
 
 def gmm_membership_sightings(spark: SparkSession, data_dir: str, species: str | None = None) -> DataFrame:
     """Most probable component and its posterior for each training sighting (best BIC)."""
-    from sylvan.operators import mixture
     z, _, fits = niche_mixtures(spark, data_dir, species)
     best = mixture.best_by_bic(fits)
     m = best.membership(["z_bio1", "z_bio12"])
@@ -254,13 +237,48 @@ def gmm_membership_sightings(spark: SparkSession, data_dir: str, species: str |
                     m["probability"].alias("probability"))
 
 
+def suitability_variable_choice(spark: SparkSession, data_dir: str, species: str | None = None,
+                                layers: tuple[str, ...] = ("bio1", "bio12", "bio15")) -> DataFrame:
+    """How well each set of climate layers tells held-out sightings of a species from the grid at large.
+
+    For every non-empty subset of ``layers`` a mixture is fitted to seven tenths of the sightings.
+    Its ``auc`` is the chance that the cell of another sighting has a higher density than a random
+    cell, null without a fit. The subsets are fitted at the same time.
+    """
+    valid = sg.load_valid(spark, data_dir)
+    own = valid.where(F.col("species") == sg.resolve_species(spark, valid, species))
+    cells = stacked(spark, data_dir, list(layers)).where(all_present(list(layers))).persist()
+    rows = own.select("record_id", "row", "col").join(F.broadcast(cells), ["row", "col"])
+    rows = sampling.rank_parts(rows, row_key(101, F.col("record_id")), "record_id", cuts=lambda g, n: [n * 7 // 10]).persist()
+    fitted, held = rows.where("part_index = 0"), rows.where("part_index > 0")
+    counts = [fitted.count(), held.count(), cells.count()]
+    subsets = [list(s) for n in range(1, len(layers) + 1) for s in combinations(layers, n)]
+    if not counts[0]:
+        return local_frame(spark, [], SUBSETS)
+    scaler = fit_standardizer(fitted, list(layers))
+
+    def judge(columns: list[str]) -> tuple:
+        def scaled(df: DataFrame) -> DataFrame:
+            return df.select([c for c in df.columns if c == "record_id"] + [scaler.column(c).alias(c) for c in columns])
+
+        best = mixture.best_by_bic(mixture.fit_niche(scaled(fitted), "record_id", columns, list(range(1, 10))))
+        if not best:
+            return "+".join(columns), *counts, None
+        density = best.density(columns).alias("density")
+        both = scaled(held).select(density, F.lit(1).alias("seen")).unionByName(scaled(cells).select(density, F.lit(0).alias("seen")))
+        return "+".join(columns), *counts, metrics.auc(both, "density", "seen").first()["auc"]
+
+    with ThreadPoolExecutor(len(subsets)) as pool:
+        found = sorted(pool.map(judge, subsets), key=lambda r: (-(r[-1] or 0.0), r[0]))
+    return local_frame(spark, [(*r, i + 1) for i, r in enumerate(found)], SUBSETS)
+
+
 def suitability_map(spark: SparkSession, data_dir: str, species: str | None = None,
                     write: bool = True) -> DataFrame:
     """Best-BIC mixture density of one species' niche evaluated at every grid cell.
 
     Sea and incomplete cells keep a null density. The map is written as a table.
     """
-    from sylvan.operators import mixture
     from sylvan.session import output_dir
     from sylvan.sources import write_table
     _, sc, fits = niche_mixtures(spark, data_dir, species)

@@ -9,18 +9,17 @@ minima and maxima only, so test rows never leak into the scaling.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sylvan.operators.prepare import local_frame
-
 from sylvan.functions.keys import row_key
 from sylvan.operators import metrics, profile, sampling, svm
 from sylvan.operators.distance import blocked_pairs
-from sylvan.operators.prepare import all_present, fit_minmax, fit_standardizer
+from sylvan.operators.prepare import all_present, fit_minmax, fit_standardizer, local_frame, product_terms
 from sylvan.session import output_dir
 from sylvan.sources import read_delimited, read_table, schema_of, write_table
 from sylvan.sources.schemas import VOICE_FEATURES
@@ -163,6 +162,65 @@ def voice_pca(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "cumulative double, top_feature string")
 
 
+def voice_quadratic_svm(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
+    """Errors and AUC of the linear SVM on products of up to ``degree`` scaled predictors, for each degree."""
+    data = scaled_split(spark, data_dir).select("part", "status", F.array(*FEATURES).alias("_x")).persist()
+    out = None
+    for d in range(1, degree + 1):
+        rows = data.select("part", "status", product_terms(F.col("_x"), d).alias("features")).persist()
+        model = svm.fit_linear_svm_array(rows.where("part = 'train'"), "features", "status")
+        scored = rows.select("part", "status", F.size("features").alias("n_features"), model.margin().alias("margin"))
+        wrong = F.sum(((F.col("margin") > 0).cast("int") != F.col("status")).cast("long"))
+        report = scored.groupBy("part").agg(F.first("n_features").alias("n_features"), F.count("*").alias("n"), wrong.alias("errors")) \
+            .join(metrics.auc(scored, "margin", "status", by=["part"]).select("part", "auc"), "part", "left") \
+            .select(F.lit(d).alias("degree"), "part", "n_features", "n", "errors", "auc")
+        out = report if out is None else out.unionByName(report)
+    return out
+
+
+def voice_svm_cost_cv(spark: SparkSession, data_dir: str, costs: tuple[float, ...] = (0.01, 0.1, 1.0, 10.0, 100.0),
+                      folds: int = 5) -> DataFrame:
+    """Errors of the linear SVM on held-out training recordings for each cost; the smallest is chosen.
+
+    Predictors are scaled anew for each fold, on the other folds only. The fits run at the same time.
+    """
+    train = with_split(complete_rows(spark, data_dir)).where("part = 'train'").drop("part")
+    ranked = sampling.rank_parts(train, row_key(SEED, F.col("recording")), "recording", cuts=[], rank_all=True)
+    rows = ranked.select("status", *FEATURES, sampling.fold_of_rank(F.col("rank"), folds).alias("fold")).persist()
+    n = rows.count()
+
+    def scaled(fold: int) -> DataFrame:
+        return fit_minmax(rows.where(F.col("fold") != fold), FEATURES).transform(rows, FEATURES).persist()
+
+    def errors(task: tuple[DataFrame, int, float]) -> int:
+        data, fold, cost = task
+        model = svm.fit_linear_svm(data.where(F.col("fold") != fold), FEATURES, "status", cost)
+        return data.where((F.col("fold") == fold) & ((model.margin() > 0).cast("int") != F.col("status"))).count()
+
+    with ThreadPoolExecutor(8) as pool:
+        tasks = [(data, fold, cost) for fold, data in enumerate(pool.map(scaled, range(folds))) for cost in costs]
+        found = dict.fromkeys(costs, 0)
+        for (_, _, cost), wrong in zip(tasks, pool.map(errors, tasks)):
+            found[cost] += wrong
+    best = min(costs, key=lambda c: (found[c], c))
+    return local_frame(spark, [(c, n, found[c], found[c] / n if n else None, c == best) for c in costs],
+                       "cost double, n long, errors long, error double, chosen boolean")
+
+
+def voice_subject_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One diagnosis per person who took no part in training, from the mean decision value of their recordings."""
+    rows = complete_rows(spark, data_dir).withColumn("subject", F.regexp_replace("recording", "_[^_]*$", ""))
+    people = rows.groupBy("subject").agg(F.count("*").alias("n_recordings"), F.max("status").alias("actual"))
+    people = sampling.rank_parts(people, row_key(SEED, F.col("subject")), "subject", cuts=lambda g, n: [sampling.round_half_up(0.6 * n)]) \
+        .select("subject", "n_recordings", "actual", (F.col("part_index") == 0).alias("trains"))
+    data = rows.join(people, "subject").persist()
+    train = data.where("trains")
+    data = fit_minmax(train, FEATURES).transform(data, FEATURES).persist()
+    model = svm.fit_linear_svm(data.where("trains"), FEATURES, "status")
+    return (data.where("not trains").groupBy("subject", "n_recordings", "actual").agg(F.avg(model.margin()).alias("score"))
+            .select("subject", "n_recordings", "actual", "score", (F.col("score") > 0).cast("int").alias("predicted")))
+
+
 def voice_svm_linear(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Test confusion matrix of the linear SVM; saves the model and test predictions."""
     data, model = linear_svm(spark, data_dir)

@@ -43,6 +43,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "patients": _fields(("sample_id", S), ("stage", S), ("sex", S), ("age", I),
                         ("enrolled_at", TS)),
     "expression_values": _fields(("probe_id", L), ("sample_id", S), ("value", D)),
+    "blobs": _fields(("point_id", L), ("variance", I), ("x", D), ("y", D), ("z", D)),
     "voice_recordings": _fields(("recording", S), *[(f, D) for f in VOICE_FEATURES],
                                 ("status", I)),
 }

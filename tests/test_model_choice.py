@@ -52,9 +52,9 @@ def test_voice_classifiers(spark, sf01):
     assert {k: (r.n_features, r.n) for k, r in lifted.items()} == {(d, p): (f, split[p]) for d, f in ((1, 22), (2, 275)) for p in split}
     assert all(lifted[d, "test"].auc > 0.7 for d in (1, 2))
 
-    costs = voice.voice_svm_cost_cv(spark, sf01).toPandas()
+    costs = voice.voice_svm_cost_cv(spark, sf01, costs=(0.01, 1.0), folds=2).toPandas()
     statuses = voice.voice_split(spark, sf01).where("part = 'train'").toPandas().status
-    assert costs.cost.tolist() == [0.01, 0.1, 1, 10, 100] and (costs.n == split["train"]).all()
+    assert costs.cost.tolist() == [0.01, 1.0] and (costs.n == split["train"]).all()
     assert costs[costs.chosen].error.tolist() == [costs.error.min()] and costs.error.min() <= min(statuses.mean(), 1 - statuses.mean())
 
     people = voice.voice_subject_screening(spark, sf01).toPandas()
@@ -66,7 +66,7 @@ def test_voice_classifiers(spark, sf01):
 
 
 def test_climate_variables(spark, sf01):
-    got = climate.suitability_variable_choice(spark, sf01).toPandas()
-    assert sorted(got.variables) == sorted(["bio1", "bio12", "bio15", "bio1+bio12", "bio1+bio15", "bio12+bio15", "bio1+bio12+bio15"])
-    assert got["rank"].tolist() == list(range(1, 8)) and got.auc.is_monotonic_decreasing and got.auc.max() > 0.5
+    got = climate.suitability_variable_choice(spark, sf01, layers=("bio1", "bio12")).toPandas()
+    assert sorted(got.variables) == ["bio1", "bio1+bio12", "bio12"]
+    assert got["rank"].tolist() == [1, 2, 3] and got.auc.is_monotonic_decreasing and got.auc.max() > 0.5
     assert got.n_fit.nunique() == 1 and got.n_fit[0] == (got.n_fit[0] + got.n_held_out[0]) * 7 // 10

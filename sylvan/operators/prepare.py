@@ -106,14 +106,6 @@ def fit_minmax(df: DataFrame, cols: list[str], lo: float = -1.0, hi: float = 1.0
     return Scaler(shift=shift, scale=scale, offset=lo, factor=hi - lo)
 
 
-def sweep_columns(df: DataFrame, stats: dict[str, float], op: str = "-") -> DataFrame:
-    """Apply one constant per column with ``op`` in ``+ - * /``."""
-    ops = {"+": lambda a, b: a + b, "-": lambda a, b: a - b,
-           "*": lambda a, b: a * b, "/": lambda a, b: F.try_divide(a, b)}
-    fn = ops[op]
-    return df.withColumns({c: fn(F.col(c), F.lit(v)) for c, v in stats.items()})
-
-
 def poly_expand(df: DataFrame, cols: list[str], degree: int = 2) -> DataFrame:
     """Add every power and cross term of ``cols`` up to ``degree``.
 

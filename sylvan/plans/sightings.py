@@ -18,7 +18,9 @@ from sylvan.functions.grid import SIGHTING_GRID as GRID
 from sylvan.functions.keys import row_key
 from sylvan.functions.text import canonical_name
 from sylvan.operators import profile, sampling
+from sylvan.operators.hull import hull_areas
 from sylvan.operators.prepare import dedupe
+from sylvan.operators.thinning import EARTH_KM, thin
 from sylvan.session import output_dir
 from sylvan.sources import read_table, write_table
 
@@ -165,6 +167,49 @@ def point_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
                       share.alias("share"))
 
 
+def species_range_size(spark: SparkSession, data_dir: str, square_km: float = 2.0) -> DataFrame:
+    """Extent of occurrence and area of occupancy of each species, in square kilometres.
+
+    Both are measured on an equal-area plane: the smallest convex polygon around all
+    sightings, and the squares of ``square_km`` a side that hold at least one.
+    """
+    placed = load_valid(spark, data_dir).select(
+        "species", (EARTH_KM * F.radians("lon")).alias("x"), (EARTH_KM * F.sin(F.radians("lat"))).alias("y"))
+    squares = placed.groupBy("species", F.floor(F.col("x") / square_km).alias("i"),
+                             F.floor(F.col("y") / square_km).alias("j")).agg(F.count(F.lit(1)).alias("n"))
+    occupied = squares.groupBy("species").agg(F.sum("n").alias("n_records"),
+                                              (F.count(F.lit(1)) * square_km ** 2).alias("occupancy_km2"))
+    return occupied.join(hull_areas(placed, "species"), "species").select(
+        "species", "n_records", F.col("area").alias("extent_km2"), "occupancy_km2")
+
+
+def species_reporting_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visits to a species' range find it, year by year.
+
+    A visit is a cell and a day (UTC) with a sighting of any species; the range is every cell
+    where the species was ever seen. Visits are counted per cell and year before they meet
+    the ranges, so the join grows with cells, not with sightings.
+    """
+    day = F.floor(F.unix_micros("observed_at") / F.lit(86400e6)).cast("int")
+    found = load_valid(spark, data_dir).select("species", "row", "col", day.alias("day")).distinct()
+    year = F.year(F.date_from_unix_date("day")).alias("year")
+    visits = found.select("row", "col", "day").distinct().groupBy("row", "col", year).agg(F.count(F.lit(1)).alias("n"))
+    made = (found.select("species", "row", "col").distinct().join(visits, ["row", "col"])
+            .groupBy("species", "year").agg(F.sum("n").alias("n_visits")))
+    detected = found.groupBy("species", year).agg(F.count(F.lit(1)).alias("n_detected"))
+    n_detected = F.coalesce("n_detected", F.lit(0)).cast("long")
+    return made.join(detected, ["species", "year"], "left").select(
+        "species", "year", "n_visits", n_detected.alias("n_detected"), (n_detected / F.col("n_visits")).alias("rate"))
+
+
+def thin_sightings(spark: SparkSession, data_dir: str, distance_km: float = 10.0, seed: int = SEED) -> DataFrame:
+    """Sightings of which no two of a species lie closer than ``distance_km``, chosen in seeded order."""
+    keyed = load_valid(spark, data_dir).select(
+        "record_id", "species", "lon", "lat", row_key(seed, F.col("record_id")).alias("key"))
+    kept = thin(keyed, "species", ["key", "record_id"], distance_km, max(abs(GRID.ymin), abs(GRID.ymax)))
+    return kept.select("record_id", "species", "lon", "lat")
+
+
 def rasterize_individuals(spark: SparkSession, data_dir: str, species: str | None = None) -> DataFrame:
     """Full grid of one species' record counts and mean group size; empty cells kept."""
     valid = load_valid(spark, data_dir)
@@ -230,6 +275,15 @@ FROM {VALID_SQL} v GROUP BY species, "row", col"""
 TOP_SPECIES_SQL = f"""(SELECT species FROM {VALID_SQL} v GROUP BY species
   ORDER BY count(*) DESC, species LIMIT 1)"""
 
+SPECIES_REPORTING_TREND_SQL = f"""WITH f AS (SELECT DISTINCT species, "row", col,
+  CAST(observed_at AS DATE) AS day FROM {VALID_SQL} v),
+visits AS (SELECT DISTINCT "row", col, day FROM f),
+ranges AS (SELECT DISTINCT species, "row", col FROM f)
+SELECT r.species, CAST(year(x.day) AS INTEGER) AS year, count(*) AS n_visits,
+  count(f.species) AS n_detected, count(f.species) / count(*) AS rate
+FROM ranges r JOIN visits x USING ("row", col)
+LEFT JOIN f ON f.species = r.species AND f."row" = x."row" AND f.col = x.col AND f.day = x.day
+GROUP BY r.species, year(x.day)"""
 RASTERIZE_INDIVIDUALS_SQL = f"""WITH cells AS (SELECT CAST(i // 90 AS INTEGER) AS "row",
   CAST(i % 90 AS INTEGER) AS col FROM range(0, 8100) t(i)),
 s AS (SELECT "row", col, count(*) AS n, avg(individuals) AS m FROM {VALID_SQL} v

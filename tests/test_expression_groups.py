@@ -54,6 +54,7 @@ def test_differential_expression(spark, scale):
         if r["value"] is not None:
             values.setdefault((r["probe_id"], types.get(r["sample_id"])), []).append(r["value"])
     got = expression.differential_expression(spark, folder).collect()
+    tested = []
     assert len(got) == expression.read_table(spark, folder, "probes").count()
     for r in got:
         b, t = (np.array(values.get((r["probe_id"], c), [])) for c in "BT")
@@ -63,11 +64,12 @@ def test_differential_expression(spark, scale):
             eb, et = b.var(ddof=1) / len(b), t.var(ddof=1) / len(t)
             freedom = (eb + et) ** 2 / (eb ** 2 / (len(b) - 1) + et ** 2 / (len(t) - 1))
             assert r["t"] == pytest.approx((t.mean() - b.mean()) / math.sqrt(eb + et), rel=1e-6, abs=1e-9)
-            assert r["p_value"] == pytest.approx(student_p(np.array([r["t"]]), np.array([freedom]))[0], rel=1e-6)
+            tested.append((r["t"], freedom, r["p_value"]))
         else:
             assert r["t"] is r["p_value"] is r["q_value"] is None
-    ps = [r["p_value"] for r in got if r["p_value"] is not None]
-    assert [r["q_value"] for r in got if r["p_value"] is not None] == pytest.approx(adjusted(ps))
+    t, freedom, p = map(np.array, zip(*tested))
+    np.testing.assert_allclose(p, student_p(t, freedom), rtol=1e-6)
+    np.testing.assert_allclose([r["q_value"] for r in got if r["p_value"] is not None], adjusted(p), rtol=1e-9)
 
 
 def test_samples_with_all_probes_end_with_the_same_values(spark):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sylvan.llm.tables import read_table
 from sylvan.llm.token_bytes import WORD_VOCABULARY, packed, vocabulary_path, word_tokenizer
-from sylvan.llm.words import column_bytes, in_blocks
+from sylvan.llm.words import column_bytes, hand_back_memory, in_blocks, in_slices
 
 CONTEXTS = (2048, 1024, 512, 256)
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
@@ -151,7 +151,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, contexts:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=schema)
 
         held = 0
-        for batch in batches:
+        for batch in in_slices(batches):
             doc_ids, texts = batch.column("doc_id").to_pylist(), column_bytes(batch, "text")
             for block in in_blocks(texts):
                 for i, ids in zip(block, encoder.encode([texts[i] for i in block])):
@@ -160,9 +160,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, contexts:
                 if held >= block_bytes:
                     packer.fill()
                     yield from out(False)
+                    hand_back_memory()
                     held = 0
         packer.finish()
         yield from out(True)
+        hand_back_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES)
 

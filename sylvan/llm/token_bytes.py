@@ -19,8 +19,9 @@ from tokenizers import Tokenizer
 from sylvan.llm.words import in_blocks, remembered
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a worker remembers before it starts anew (about 200 bytes each).
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a worker remembers before it starts anew (about 300 bytes each). Most words of
+#: a large corpus occur once, so more memory saves little work.
+REMEMBERED_WORDS = 500_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

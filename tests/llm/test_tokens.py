@@ -6,11 +6,13 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from sylvan.llm import packing, token_counts, token_files
 from sylvan.llm.token_bytes import WORD_VOCABULARY, WordTokenizer, vocabulary_path
+from sylvan.llm.words import in_slices
 from sylvan.session import scratch_dir
 
 
@@ -108,3 +110,10 @@ def test_empty_table(spark, no_documents):
     path = scratch_dir(spark, "test-token-files")
     token_files.write_token_files(no_documents, path, vocabulary_path(WORD_VOCABULARY))
     assert token_files.read_token_files(spark, path).count() == 0
+
+
+def test_large_batches_are_worked_on_in_slices():
+    batch = pa.record_batch({"doc_id": pa.array(range(2500))})
+    parts = list(in_slices(iter([batch, batch.slice(0, 0), batch.slice(0, 1)])))
+    assert [p.num_rows for p in parts] == [1000, 1000, 500, 1]
+    assert pa.Table.from_batches(parts)["doc_id"].to_pylist() == [*range(2500), 0]

@@ -54,3 +54,16 @@ def test_shares_of_importance(spark, sf001):
 def test_weighted_forest_beats_one_answer(spark, sf01):
     got = plot_models.cover_forest_class_weighted(spark, sf01).toPandas()
     assert got["class_error"].mean() < 1 - 1 / len(got) and (got.weight > 0).all()
+
+
+def test_regression_trees_split_where_squares_fall_most(spark):
+    draw = np.random.default_rng(8)
+    x = draw.integers(0, 20, (150, 3)).astype(float)
+    y = np.where(x[:, 1] > 11, 50.0, 10.0) + draw.normal(size=150)
+    df = spark.createDataFrame([(i, *map(float, r), float(v)) for i, (r, v) in enumerate(zip(x, y))], "id long, a double, b double, c double, y double")
+    forest = trees.fit_regression_forest(df, ["a", "b", "c"], "y", "id", n_trees=8)
+    assert all(t.counts[t.leaves(), 0].min() >= 5 for t in forest)
+    assert all(t.threshold[0] == pytest.approx(11.5) for t in forest if t.feature[0] == 1) and any(t.feature[0] == 1 for t in forest)
+    got = trees.predict_means(df, ["a", "b", "c"], forest, ["id", "y"]).toPandas()
+    assert got.prediction.to_numpy() == pytest.approx(np.mean([t.value[t.descend(x[got.id])] for t in forest], axis=0))
+    assert ((got.prediction - got.y) ** 2).mean() < 0.3 * y.var()

@@ -9,7 +9,6 @@ minima and maxima only, so test rows never leak into the scaling.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -182,26 +181,31 @@ def voice_svm_cost_cv(spark: SparkSession, data_dir: str, costs: tuple[float, ..
                       folds: int = 5) -> DataFrame:
     """Errors of the linear SVM on held-out training recordings for each cost; the smallest is chosen.
 
-    Predictors are scaled anew for each fold, on the other folds only. The fits run at the same time.
+    Predictors are scaled anew for each fold, on the other folds only. All fits share their passes.
     """
     train = with_split(complete_rows(spark, data_dir)).where("part = 'train'").drop("part")
     ranked = sampling.rank_parts(train, row_key(SEED, F.col("recording")), "recording", cuts=[], rank_all=True)
     rows = ranked.select("status", *FEATURES, sampling.fold_of_rank(F.col("rank"), folds).alias("fold")).persist()
     n = rows.count()
-
-    def scaled(fold: int) -> DataFrame:
-        return fit_minmax(rows.where(F.col("fold") != fold), FEATURES).transform(rows, FEATURES).persist()
-
-    def errors(task: tuple[DataFrame, int, float]) -> int:
-        data, fold, cost = task
-        model = svm.fit_linear_svm(data.where(F.col("fold") != fold), FEATURES, "status", cost)
-        return data.where((F.col("fold") == fold) & ((model.margin() > 0).cast("int") != F.col("status"))).count()
-
-    with ThreadPoolExecutor(8) as pool:
-        tasks = [(data, fold, cost) for fold, data in enumerate(pool.map(scaled, range(folds))) for cost in costs]
-        found = dict.fromkeys(costs, 0)
-        for (_, _, cost), wrong in zip(tasks, pool.map(errors, tasks)):
-            found[cost] += wrong
+    ranges = rows.groupBy("fold").agg(F.array(*[F.min(c) for c in FEATURES]).alias("low"), F.array(*[F.max(c) for c in FEATURES]).alias("high")).collect()
+    fits, held = [], []
+    for fold in [r["fold"] for r in ranges]:
+        others = [r for r in ranges if r["fold"] != fold]
+        if not others:
+            continue
+        low, high = np.min([r["low"] for r in others], axis=0), np.max([r["high"] for r in others], axis=0)
+        scale = np.divide(2.0, high - low, out=np.zeros(len(low)), where=high > low)
+        shift = np.where(high > low, -1 - low * scale, 0.0)
+        for cost in costs:
+            fits.append(svm.Fit([r["fold"] for r in others], 1, cost, scale, shift))
+            held.append((fold, cost))
+    found = dict.fromkeys(costs, 0)
+    if fits:
+        models = local_frame(spark, [(fold, cost, m.weights, m.intercept) for (fold, cost), m in zip(held, svm.fit_together(rows, FEATURES, "status", "fold", fits))],
+                             "fold int, cost double, weights array<double>, intercept double")
+        margin = F.aggregate(F.zip_with(F.array(*FEATURES), "weights", lambda x, w: x * w), F.col("intercept"), lambda total, v: total + v)
+        wrong = rows.join(F.broadcast(models), "fold").where((margin > 0).cast("int") != F.col("status"))
+        found |= {r["cost"]: r["count"] for r in wrong.groupBy("cost").count().collect()}
     best = min(costs, key=lambda c: (found[c], c))
     return local_frame(spark, [(c, n, found[c], found[c] / n if n else None, c == best) for c in costs],
                        "cost double, n long, errors long, error double, chosen boolean")

@@ -205,7 +205,7 @@ def species_reporting_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def thin_sightings(spark: SparkSession, data_dir: str, distance_km: float = 10.0, seed: int = SEED) -> DataFrame:
     """Sightings of which no two of a species lie closer than ``distance_km``, chosen in seeded order."""
     keyed = load_valid(spark, data_dir).select(
-        "record_id", "species", "lon", "lat", row_key(seed, F.col("record_id")).alias("key"))
+        "record_id", "species", "lon", "lat", F.unhex(row_key(seed, F.col("record_id"))).alias("key"))
     kept = thin(keyed, "species", ["key", "record_id"], distance_km, max(abs(GRID.ymin), abs(GRID.ymax)))
     return kept.select("record_id", "species", "lon", "lat")
 

@@ -67,3 +67,17 @@ def test_range_size_and_thinning_of_sightings(spark, scale):
         assert sizes[species]["occupancy_km2"] == 4 * len(set(zip(np.floor(x / 2), np.floor(y / 2))))
     rows = [(r.species, (keys[r.record_id], r.record_id), r.lon, r.lat) for r in valid.itertuples()]
     assert {(r.species, (keys[r.record_id], r.record_id)) for r in thinned.itertuples()} == kept_one_by_one(rows, 10)
+
+
+def test_thinning_reads_points_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    points = spark.range(300).selectExpr("'a' AS species", "id AS key", "id / 100 AS lon", "10D AS lat", "id % 7 AS extra")
+    got = thin(points.mapInPandas(count, points.schema), "species", ["key"], 5, 20)
+    assert got.columns == points.columns and 0 < len(got.collect()) < 300
+    assert read.value == 300

@@ -70,3 +70,28 @@ def test_climate_variables(spark, sf01):
     assert sorted(got.variables) == ["bio1", "bio1+bio12", "bio12"]
     assert got["rank"].tolist() == [1, 2, 3] and got.auc.is_monotonic_decreasing and got.auc.max() > 0.5
     assert got.n_fit.nunique() == 1 and got.n_fit[0] == (got.n_fit[0] + got.n_held_out[0]) * 7 // 10
+
+
+def test_few_points_fit_the_same_mixtures_in_one_task_each(spark):
+    draw = np.random.default_rng(5)
+    x = np.concatenate([draw.normal(0, 1, (300, 2)), draw.normal(6, 0.5, (200, 2))])
+    rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)], "id long, a double, b double")
+    inits = mixture.initial_models({1: x[:1], 2: x[[0, 400]]}, np.cov(x.T), mixture.FAMILIES)
+    shared = mixture.fit_em(rows, ["a", "b"], inits, 500)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    whole = mixture.fit_em_in_tasks(spark, x, np.ones(500), inits)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup()) - jobs == 1
+    assert whole.keys() == shared.keys() == set(range(12))
+    for cid, m in whole.items():
+        assert (m.iterations, m.loglik) == (shared[cid].iterations, pytest.approx(shared[cid].loglik))
+        assert m.covs == pytest.approx(shared[cid].covs)
+
+
+def test_mixtures_of_map_cells_take_few_jobs(spark):
+    draw = np.random.default_rng(6)
+    cells = draw.normal(0, 1, (400, 2)).round(1)
+    rows = spark.createDataFrame([(i, *map(float, cells[i % 400])) for i in range(2000)], "id long, a double, b double")
+    before = len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    fits = mixture.fit_niche(rows, "id", ["a", "b"], [1, 2, 3])
+    assert fits and all(m.n == 2000 for m in fits.values())
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before < 30

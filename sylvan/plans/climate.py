@@ -47,8 +47,11 @@ def sighting_climate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, data_dir: str, species: str | None = None):
-    """Sightings of one species with both bio1 and bio12, and the species name."""
-    sc = sighting_climate(spark, data_dir)
+    """Sightings of one species with both bio1 and bio12, and the species name.
+
+    The cleaned sightings are kept, as finding the species and every use of its rows would clean them anew.
+    """
+    sc = sighting_climate(spark, data_dir).select("record_id", "species", *ENV).persist()
     s = sg.resolve_species(spark, sc, species)
     train = sc.where((F.col("species") == F.lit(s)) & F.col("bio1").isNotNull()
                      & F.col("bio12").isNotNull())

@@ -248,7 +248,7 @@ def suitability_variable_choice(spark: SparkSession, data_dir: str, species: str
     Its ``auc`` is the chance that the cell of another sighting has a higher density than a random
     cell, null without a fit. The subsets are fitted at the same time.
     """
-    valid = sg.load_valid(spark, data_dir)
+    valid = sg.load_valid(spark, data_dir).select("record_id", "species", "row", "col").persist()
     own = valid.where(F.col("species") == sg.resolve_species(spark, valid, species))
     cells = stacked(spark, data_dir, list(layers)).where(all_present(list(layers))).persist()
     rows = own.select("record_id", "row", "col").join(F.broadcast(cells), ["row", "col"])

@@ -15,13 +15,15 @@ from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from sylvan.llm.words import in_blocks, remembered
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a worker remembers before it starts anew (about 300 bytes each). Most words of
-#: a large corpus occur once, so more memory saves little work.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a worker remembers before it starts anew (about 200 bytes each). Frequent words are
+#: then encoded again.
+REMEMBERED_WORDS = 1_000_000
+SIGNS = string.punctuation.encode()
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -42,11 +44,19 @@ def is_one_pre_token(word: str) -> bool:
     return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
 
 
+def is_normalised(word: bytes) -> bool:
+    """True if the vocabulary's normaliser leaves a word of letters as it is."""
+    return word.islower() if word.isascii() else unicodedata.normalize("NFC", text := word.decode()).lower() == text
+
+
 class WordTokenizer:
     """Encodes texts to packed ids, remembering the ids of words."""
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
+        # For normalised words of letters, white space alone tells the pre-tokens.
+        self.letters = Tokenizer(self.library.model)
+        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.library.get_vocab()
         self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -65,34 +75,35 @@ class WordTokenizer:
         return out
 
     def _learn(self, words: list[bytes]) -> None:
-        texts = list(map(bytes.decode, words))
         # Signs after a word are one pre-token of their own.
-        stems = [t.rstrip(string.punctuation) for t in texts]
-        letters = list(map(is_one_pre_token, stems))
-        plain = list(set(itertools.compress(stems, letters)))
-        ids_of = dict(zip(plain, self._letters(plain)))
-        tails = {t[len(s):] for t, s in zip(texts, stems)}
-        tail_ids = dict(zip(tails, self._each(tails)))
-        for word, text, stem, is_plain in zip(words, texts, stems, letters):
-            if is_plain:
-                ids = ids_of[stem]
-                self.known[word] = ids if len(stem) == len(text) else ids + tail_ids[text[len(stem):]]
-            else:
-                self.known[word] = self._each([text])[0]
+        stems = [w.rstrip(SIGNS) for w in words]
+        letters = [s.isalpha() or not s.isascii() and is_one_pre_token(s.decode()) for s in stems]
+        new = list(set(itertools.compress(stems, letters)).difference(self.known))
+        settled = list(map(is_normalised, new))
+        for part, encoder in ((settled, self.letters), ([not x for x in settled], self.library)):
+            chosen = list(itertools.compress(new, part))
+            self.known.update(zip(chosen, self._letters(chosen, encoder)))
+        tails = {w[len(s):] for w, s in zip(words, stems)}
+        tail_ids = dict(zip(tails, self._each(map(bytes.decode, tails))))
+        for word, stem, is_plain in zip(words, stems, letters):
+            if not is_plain:
+                self.known[word] = self._each([word.decode()])[0]
+            elif len(stem) < len(word):
+                self.known[word] = self.known[stem] + tail_ids[word[len(stem):]]
 
     def _each(self, texts: Iterable[str]) -> list[bytes]:
         return [packed(self.library.encode(t, add_special_tokens=False).ids) for t in texts]
 
-    def _letters(self, stems: list[str]) -> list[bytes]:
+    def _letters(self, stems: list[bytes], encoder: Tokenizer) -> list[bytes]:
         """Ids of words made of letters, encoded as one text and cut at the ends of words."""
         if not stems:
             return []
         # The fast variant leaves out the places of tokens in the text, half of the work.
-        encoded, = self.library.encode_batch_fast([" ".join(stems)], add_special_tokens=False)
+        encoded, = encoder.encode_batch_fast([b" ".join(stems).decode()], add_special_tokens=False)
         ids = np.asarray(encoded.ids, "<u4")
         ends = np.flatnonzero(self.closes_word[ids]) + 1
         if len(ends) != len(stems):  # a letter that lower-casing takes apart
-            return self._each(stems)
+            return self._each(map(bytes.decode, stems))
         data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
         return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 

@@ -117,3 +117,15 @@ def test_large_batches_are_worked_on_in_slices():
     parts = list(in_slices(iter([batch, batch.slice(0, 0), batch.slice(0, 1)])))
     assert [p.num_rows for p in parts] == [1000, 1000, 500, 1]
     assert pa.Table.from_batches(parts)["doc_id"].to_pylist() == [*range(2500), 0]
+
+
+def test_letters_before_signs_are_encoded_once():
+    encoder = WordTokenizer(vocabulary_path(WORD_VOCABULARY))
+    # Words made up for the test: letters that come apart, upper case beside a special string, digits.
+    texts = ["plain é été İx ΣΣ <|x Upper ÉTE a1. ...", "plain, PLAIN! é; été?! upper... éte,"]
+    first, encoded = encoder.encode([texts[0].encode()]), []
+    letters = encoder._letters
+    encoder._letters = lambda stems, *rest: encoded.extend(stems) or letters(stems, *rest)
+    found = first + encoder.encode([texts[1].encode()])
+    assert found == list(map(as_bytes, library_ids(WORD_VOCABULARY, texts)))
+    assert b"plain" not in encoded and "é".encode() not in encoded
